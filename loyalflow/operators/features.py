@@ -19,6 +19,7 @@ purchase volume.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -259,3 +260,22 @@ def add_rfm_scores(feats: DataFrame, part: str = "as_of") -> DataFrame:
     f = score_1_to_5(f, "frequency", False, "f_score", part)
     f = score_1_to_5(f, "_mfloor", False, "m_score", part)
     return f.drop("_mfloor")
+
+
+def forward_silence(member_rows: DataFrame, spine: DataFrame, last_as_of, horizon: int = 30, data_end=None) -> DataFrame:
+    """Training target for (customer_id, as_of) rows: 1 when no member purchase falls in (as_of, as_of + horizon].
+
+    Same union-and-window pattern as the features, with a frame that looks
+    forward from each spine row; null where the horizon runs past ``data_end``.
+    """
+    last = as_date(last_as_of) + dt.timedelta(days=horizon)
+    ev = (member_rows.where(F.col("transaction_date") <= F.lit(last))
+          .groupBy("customer_id", F.col("transaction_date").alias("day")).agg(F.count("*").alias("n"))
+          .select("customer_id", "day", F.col("n").cast("long").alias("n"), F.lit(False).alias("spine")))
+    sp = spine.select("customer_id", F.col("as_of").alias("day"), F.lit(None).cast("long").alias("n"), F.lit(True).alias("spine"))
+    s = ev.unionByName(sp).withColumn("_d", F.datediff("day", F.lit(dt.date(1970, 1, 1))))
+    w = Window.partitionBy("customer_id").orderBy("_d").rangeBetween(1, horizon)
+    s = s.withColumn("_ahead", F.sum("n").over(w)).where("spine")
+    complete = F.lit(True) if data_end is None else (F.date_add("day", horizon) <= F.lit(as_date(data_end)))
+    target = F.when(complete, F.when(F.coalesce("_ahead", F.lit(0)) > 0, F.lit(0)).otherwise(F.lit(1)))
+    return s.select("customer_id", F.col("day").alias("as_of"), target.cast("int").alias("target"))
