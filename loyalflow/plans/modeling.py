@@ -178,15 +178,15 @@ def promo_response_scores(spark: SparkSession, tables_dir: str, as_of=dt.date(20
 class UpliftModel:
     """T-learner: one logistic model per arm of the randomised hold-out campaigns."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, train_ids: list[str], extra_dates=(), ctx=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, train_ids: list[str], extra_dates=(), ctx=None,
+                 feats: DataFrame | None = None):
         self.ctx = ctx = ctx or RunContext(spark, tables_dir)
         t = ctx.tables
         self.arms = profiling.exposure_arms(t.promo_exposures)
         self.resp = profiling.arm_responses(self.arms, ctx.member_rows, t.promotions).withColumn(
             "as_of", F.date_sub("start_date", 1))
-        starts = t.promotions.where(F.col("promo_id").isin(train_ids)).select("start_date").collect()
-        dates = {r["start_date"] - dt.timedelta(days=1) for r in starts} | {as_date(d) for d in extra_dates}
-        self.feats = _feature_rows(ctx, sorted(dates)) if dates else None
+        dates = set(uplift_dates(ctx, train_ids)) | {as_date(d) for d in extra_dates}
+        self.feats = feats if feats is not None else _feature_rows(ctx, sorted(dates))
         rows = self.resp.where(F.col("promo_id").isin(train_ids)).join(self.feats, ["customer_id", "as_of"])
         rows = models.prepare(rows.withColumn("label", F.col("responded").cast("double")))
         self.names = models.feature_columns()
@@ -204,6 +204,12 @@ class UpliftModel:
         self.control.write().overwrite().save(f"{base}/uplift_control")
 
 
+def uplift_dates(ctx: RunContext, promo_ids: list[str]) -> list[dt.date]:
+    """Feature dates of a set of campaigns: the day before each starts."""
+    starts = ctx.tables.promotions.where(F.col("promo_id").isin(promo_ids)).select("start_date").collect()
+    return sorted({r["start_date"] - dt.timedelta(days=1) for r in starts})
+
+
 def _holdout_promos(ctx: RunContext) -> list:
     ids = [r["promo_id"] for r in ctx.tables.promo_exposures.select("promo_id").distinct().collect()]
     return ctx.tables.promotions.where(F.col("promo_id").isin(ids)).select("promo_id", "start_date", "end_date").orderBy(
@@ -255,10 +261,12 @@ def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count:
 def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Score every enrolled member, choose actions and briefs, and publish ``weekly_scores_<as_of>``."""
     a = as_date(as_of)
-    churn = ChurnRun(spark, tables_dir, a, score_at=a)
+    probe = RunContext(spark, tables_dir)
+    train_ids = [p["promo_id"] for p in _holdout_promos(probe) if p["end_date"] <= a]
+    # one feature pass serves both models: churn snapshots, uplift campaign dates and the run date
+    churn = ChurnRun(spark, tables_dir, a, score_at=a, extra_dates=uplift_dates(probe, train_ids))
     ctx = churn.ctx
-    train_ids = [p["promo_id"] for p in _holdout_promos(ctx) if p["end_date"] <= a]
-    um = UpliftModel(spark, tables_dir, train_ids, extra_dates=[a], ctx=ctx)
+    um = UpliftModel(spark, tables_dir, train_ids, ctx=ctx, feats=churn.feats)
     scored = churn.scored()
     up = um.uplift(models.prepare(_active(um.feats.where(F.col("as_of") == F.lit(a))))).select("customer_id", "uplift")
     base = scored.select("customer_id", "loyalty_tier", "recency_days", "monetary",
