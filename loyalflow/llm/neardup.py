@@ -8,7 +8,8 @@
 3. Groups of ``ROWS`` bins form ``BANDS`` bucket keys. In each bucket the most central class is
    the hub of a star: members are compared with the hub, not with each other.
 4. Links are confirmed on the full sets. Classes that a star leaves in different components of
-   one bucket are then compared directly, so that no link is lost.
+   one bucket are then compared directly, unless they have too many shingles of their own to
+   be similar to any other. So no link is lost.
 
 Two classes at the similarity limit miss each other in all buckets with a chance of 4e-8.
 """
@@ -161,9 +162,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     member = member.join(grouped, member["class"] == grouped["node"], "left").select("bucket", "class", "n", F.coalesce("component", "class").alias("part"))
     mixed = member.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
     open_ = cut_lineage(member.join(mixed, "bucket"))
-    other = open_.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("part").alias("rest"))
+    # A shingle that no other open class has can't be shared, which rules out most pairs beforehand.
+    own = (sets.join(open_.select(F.col("class").alias("doc")).distinct(), "doc").select("doc", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("doc").alias("class"), F.count("*").alias("times")).where("times = 1").groupBy("class").agg(F.count("*").alias("own")))
+    open_ = cut_lineage(open_.join(own, "class", "left").select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
+    other = open_.toDF("bucket", "b", "m", "rest", "shared")
     pairs = (open_.withColumnRenamed("class", "a").join(other, "bucket")
-             .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))).select("a", "b").distinct())
+             .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))
+                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"))).select("a", "b").distinct())
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = cut_lineage(confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets))
 
