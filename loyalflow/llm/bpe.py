@@ -305,7 +305,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, special: dict[bytes, int]
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(content: str) -> Vocabulary:
+def encoder(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
@@ -326,7 +326,7 @@ def encode_decode(docs: DataFrame, key: str = "doc_id", text: str = "text", path
     shared = vocabulary(docs.sparkSession, path)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
+        bpe = encoder(shared.value)
         for batch in ta.batches(rows):
             ids, at = bpe.encode(*ta.text_bytes(batch.column(1)))
             columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.view(np.int32)))]
@@ -345,7 +345,7 @@ def token_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", path
     shared = vocabulary(docs.sparkSession, path)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
+        bpe = encoder(shared.value)
         sha = lambda x: hashlib.sha256(x).hexdigest()
         for batch in ta.batches(rows):
             ids, at = bpe.encode(*ta.text_bytes(batch.column(1)))

@@ -37,11 +37,13 @@ def vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     hashed = ta.SegmentHash(data)
     breaks = np.flatnonzero(data == 0x0A)
     filled = np.flatnonzero(offsets[1:] > offsets[:-1])
-    starts = np.sort(np.concatenate((offsets[filled], breaks + 1)), kind="stable")
-    ends = np.sort(np.concatenate((offsets[filled + 1], breaks)), kind="stable")
-    owner = np.searchsorted(offsets, ends, side="left") - 1
-    inner = np.isin(ends, breaks)
-    owner[inner] = np.searchsorted(offsets, ends[inner], side="right") - 1
+    owner = np.concatenate((np.searchsorted(offsets, breaks, side="right") - 1, filled))
+    ends = np.concatenate((breaks, offsets[filled + 1]))
+    order = np.lexsort((ends, owner))
+    owner, ends = owner[order], ends[order]
+    starts = offsets[owner]
+    later = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+    starts[later] = ends[later - 1] + 1
     value = hashed(starts, ends)
     for lane, salt in enumerate(_SALTS):
         np.add.at(equal[:, lane], owner, ta.mix(value ^ salt))
