@@ -235,7 +235,7 @@ def promo_days(promotions: DataFrame) -> DataFrame:
 def canonical_promo_id(c: str | Column) -> Column:
     """Trim and upper-case; ``P`` plus digits becomes ``P`` plus the number padded to 3 digits."""
     x = F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
-    digits = F.regexp_replace(F.substring(x, 2, 1 << 20), "^0+(?=[0-9])", "")
+    digits = F.regexp_extract(x, "^P0*([0-9]+)$", 1)
     padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
     return F.when(x.rlike("^P[0-9]+$"), F.concat(F.lit("P"), padded))
 
@@ -250,7 +250,3 @@ def promo_id_canonical(redemptions: DataFrame, promotions: DataFrame) -> DataFra
         "redemption_id", "customer_id", "promo_id", "promo_id_clean", "redemption_date", "order_value_after",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"),
     )
-
-
-def window_dates(start: dt.date | str = PROGRAMME_START, end: dt.date | str = PROGRAMME_END):
-    return as_date(start), as_date(end)

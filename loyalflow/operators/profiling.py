@@ -201,7 +201,7 @@ def top_k_per_group(df: DataFrame, group: str, order, k: int, salt_buckets: int
     key); the global top ``k`` of a group is a subset of those, so stage two
     ranks at most ``k * salt_buckets`` candidates per group.
     """
-    bucket = F.abs(F.xxhash64("customer_id")) % salt_buckets
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(salt_buckets))
     w1 = Window.partitionBy(group, "_b").orderBy(*order)
     cand = df.withColumn("_b", bucket).withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k)
     w2 = Window.partitionBy(group).orderBy(*order)

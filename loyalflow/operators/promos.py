@@ -92,7 +92,7 @@ def redemption_reconciliation(canon: DataFrame, pairs: DataFrame, catalog: DataF
     Pairs are reduced to (customer, day, promo) before the join, so a busy
     customer-day never multiplies redemption rows.
     """
-    fit_lo, fit_hi = 0.95, 1.20
+    fit_lo, fit_hi = (F.lit(x).cast("decimal(3,2)") for x in ("0.95", "1.20"))
     cands = pairs.groupBy("customer_id", "transaction_date", "promo_id").agg(
         F.count("*").alias("_n"),
         F.collect_list("discounted_value").alias("_vals"),
@@ -112,7 +112,7 @@ def redemption_reconciliation(canon: DataFrame, pairs: DataFrame, catalog: DataF
     v = F.col("order_value_after")
     fits = F.exists(
         "_vals",
-        lambda x: x.isNotNull() & (v >= x * F.lit(fit_lo)) & (v <= x * F.lit(fit_hi)),
+        lambda x: x.isNotNull() & (v >= x * fit_lo) & (v <= x * fit_hi),
     )
     n = F.coalesce("_n", F.lit(0)).cast("long")
     in_window = F.col("redemption_date").between(F.col("start_date"), F.col("end_date"))

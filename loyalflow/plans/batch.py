@@ -443,11 +443,12 @@ def feature_restatement(spark: SparkSession, tables_dir: str, as_of=dt.date(2024
     ctx = RunContext(spark, tables_dir)
     a = as_date(as_of)
     cut = cutoff or dt.datetime.combine(a + dt.timedelta(days=1), dt.time(6, 0))
+    cut = str(cut)
     rows = ctx.member_rows
-    on_time = rows.where(F.col("first_loaded_at") < F.lit(cut))
+    on_time = rows.where(F.col("first_loaded_at") < F.lit(cut).cast("timestamp_ntz"))
     before = features.feature_frame(on_time, ctx.intervals, [a], scores=False).select(*features.RFM_COLUMNS)
     after = features.feature_frame(rows, ctx.intervals, [a], scores=False).select(*features.RFM_COLUMNS)
-    late = rows.where((F.col("transaction_date") <= F.lit(a)) & (F.col("first_loaded_at") >= F.lit(cut))).groupBy(
+    late = rows.where((F.col("transaction_date") <= F.lit(a)) & (F.col("first_loaded_at") >= F.lit(cut).cast("timestamp_ntz"))).groupBy(
         "customer_id").agg(F.count("*").alias("late_rows"))
     b = before.select("customer_id", *[F.col(c).alias(f"{c}_b") for c in ["recency_days", "frequency", "monetary"]])
     j = after.join(b, "customer_id").join(late, "customer_id", "left")

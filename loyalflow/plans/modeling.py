@@ -103,9 +103,9 @@ def churn_model_training(spark: SparkSession, tables_dir: str, train_end=dt.date
     base = out_dir or run.model_dir
     metrics.write.mode("overwrite").parquet(f"{base}/validation_metrics")
     if val_dates:
-        last = scored.where(F.col("as_of") == F.lit(val_dates[-1]))
+        checked = scored.where(F.col("as_of").isin(list(val_dates)))
         trees = models.load_trees(spark, run.model_path, run.model)
-        models.explain(last, trees, run.names).write.mode("overwrite").parquet(f"{base}/validation_shap")
+        models.explain(checked, trees, run.names).write.mode("overwrite").parquet(f"{base}/validation_shap")
     return spark.read.parquet(f"{base}/validation_metrics")
 
 
@@ -271,8 +271,9 @@ def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF
     up = um.uplift(models.prepare(_active(um.feats.where(F.col("as_of") == F.lit(a))))).select("customer_id", "uplift")
     base = scored.select("customer_id", "loyalty_tier", "recency_days", "monetary",
                          models.probability_of_one(None).alias("churn_probability"))
+    missing = F.raise_error(F.concat(F.lit("no uplift for member "), "customer_id")).cast("double")
     s = base.join(up, "customer_id", "left").select(
-        "*", F.coalesce(decisions.sensitivity_from_uplift("uplift"), F.lit(0.5)).alias("promo_sensitivity_score"))
+        "*", F.coalesce(decisions.sensitivity_from_uplift("uplift"), missing).alias("promo_sensitivity_score"))
     s = s.withColumn("recommended_action", decisions.recommended_action())
     s = cut_lineage(s)
     segs = decisions.segment_profiles(

@@ -9,13 +9,13 @@ untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import shared_dir
 
 CSV_OPTIONS = {
     "header": "true",
@@ -56,12 +56,35 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern in whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_matching(spark, path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether an upserted table has any bucket. Errors of the file system are raised."""
+    return bool(_matching(spark, f"{path}/_bucket=*"))
+
+
+def _apply(spark: SparkSession, journal: str, path: str) -> None:
+    """Put the buckets of a complete journal into the table, then mark it as applied. Doing so twice is harmless."""
+    write_partitions(spark.read.parquet(journal), path, ["_bucket"])
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{journal}/_APPLIED")
+    mark.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(mark).close()
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish upserts that were stopped between writing their journal and replacing all buckets."""
+    for done in _matching(spark, f"{path}-journal/*/_SUCCESS"):
+        journal = done.rsplit("/", 1)[0]
+        if not _matching(spark, f"{journal}/_APPLIED"):
+            _apply(spark, journal, path)
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, reduce_fn,
@@ -70,11 +93,12 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, r
 
     ``reduce_fn(rows) -> rows`` collapses any number of rows per key (stored
     and incoming) into the one row to keep; it must be order-independent and
-    idempotent, so replaying a batch changes nothing.  Only buckets that
-    receive rows are rewritten (dynamic partition overwrite); the rewrite reads
-    the stored bucket through a checkpoint, never the file it overwrites.
+    idempotent, so replaying a batch changes nothing.  The new buckets are first
+    written in full to a journal beside the table.  If the job stops while it
+    replaces the old ones, the next upsert begins by applying that journal again,
+    so no stored row is lost.
     """
-    shared_dir(spark)
+    recover(spark, path)
     inc = updates.withColumn("_bucket", bucket_of(key, buckets))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
@@ -84,8 +108,11 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, r
     else:
         both = inc
     merged = reduce_fn(both.drop("_bucket")).withColumn("_bucket", bucket_of(key, buckets))
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, ["_bucket"])
+    journal = f"{path}-journal/{uuid.uuid4().hex}"
+    merged.write.parquet(journal)
+    _apply(spark, journal, path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(journal)
+    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str, extra_aggs: dict[str, Column] | None = None) -> DataFrame:

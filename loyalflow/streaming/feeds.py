@@ -87,14 +87,23 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str
     """Keep daily purchases and revenue per channel current as (late) purchase rows arrive.
 
     Each batch upserts the purchase table, then recomputes the days its rows
-    touch from the current payloads and overwrites only those day partitions.
+    touch, and the days that resent purchases had before, from the current
+    payloads and overwrites only those day partitions.
     """
     table, daily = f"{state_dir}/purchases", f"{state_dir}/daily"
 
     def batch(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        days = df.select(F.col("transaction_date").alias("day")).where(F.col("day").isNotNull()).distinct()
-        days = days.checkpoint(eager=True)
+        # Written before the merge: a replay after it could no longer tell a purchase's earlier day.
+        touched = f"{checkpoint}/days/{epoch}"
+        if not files.path_exists(s, f"{touched}/_SUCCESS"):
+            days = df.select(F.col("transaction_date").alias("day"))
+            files.recover(s, table)
+            if files.table_exists(s, table):
+                again = read_purchase_table(s, table).join(df.select("transaction_id").distinct(), "transaction_id", "left_semi")
+                days = days.union(again.select("transaction_date"))
+            days.where(F.col("day").isNotNull()).distinct().write.mode("overwrite").parquet(touched)
+        days = s.read.parquet(touched)
         merge_purchase_batch(s, table, df)
         cur = read_purchase_table(s, table).join(F.broadcast(days), F.col("transaction_date") == F.col("day"), "left_semi")
         fresh = daily_revenue_of(cur)
