@@ -166,10 +166,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     own = (sets.join(open_.select(F.col("class").alias("doc")).distinct(), "doc").select("doc", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.min("doc").alias("class"), F.count("*").alias("times")).where("times = 1").groupBy("class").agg(F.count("*").alias("own")))
     open_ = cut_lineage(open_.join(own, "class", "left").select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
-    other = open_.toDF("bucket", "b", "m", "rest", "shared")
+    every = open_.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))
+    open_ = open_.join(every, "class").select("bucket", "class", "n", "part", "common", "buckets")
+    other = open_.toDF("bucket", "b", "m", "rest", "shared", "others")
+    first = F.array_min(F.array_intersect("buckets", "others"))  # a pair comes up in one of its buckets only
     pairs = (open_.withColumnRenamed("class", "a").join(other, "bucket")
              .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))
-                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"))).select("a", "b").distinct())
+                    & alike(F.least("common", "shared"), F.col("n"), F.col("m")) & (F.col("bucket") == first)).select("a", "b"))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = cut_lineage(confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets))
 
