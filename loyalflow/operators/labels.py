@@ -25,13 +25,12 @@ def customer_days(member_rows: DataFrame, as_of=None) -> DataFrame:
     return r.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(F.count("*").alias("n"))
 
 
-def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END,
-                min_per_month: int = 2, silence_days: int = SILENCE_DAYS) -> DataFrame:
-    """Churned: two adjacent calendar months with ``min_per_month`` purchases each, later followed by
-    ``silence_days`` or more days without a purchase.
+def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END, min_per_month: int = 2) -> DataFrame:
+    """Days without a purchase after each purchase day of qualified members.
 
-    ``population`` holds the customer ids to label.  Output: customer_id,
-    qualified_date, churned, churn_date, currently_lapsed.
+    A member qualifies with the ``min_per_month``-th purchase of the later of two adjacent
+    calendar months that have so many purchases each.  Output: customer_id, day,
+    qualified_date, silence (up to ``as_of`` after the last purchase).
     """
     a = F.lit(as_date(as_of))
     cd = customer_days(member_rows, as_of).join(population.select("customer_id"), "customer_id", "left_semi")
@@ -65,8 +64,19 @@ def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_E
         j.where((F.col("month") == F.col("qmonth")) & (F.col("month_cum") >= min_per_month))
         .groupBy("customer_id").agg(F.min("day").alias("qualified_date"))
     )
+    return days.join(qualified, "customer_id").select("customer_id", "day", "qualified_date", "silence")
+
+
+def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END,
+                min_per_month: int = 2, silence_days: int = SILENCE_DAYS) -> DataFrame:
+    """Churned: two adjacent calendar months with ``min_per_month`` purchases each, later followed by
+    ``silence_days`` or more days without a purchase.
+
+    ``population`` holds the customer ids to label.  Output: customer_id,
+    qualified_date, churned, churn_date, currently_lapsed.
+    """
     status = (
-        days.join(qualified, "customer_id")
+        purchase_silences(population, member_rows, as_of, min_per_month)
         .groupBy("customer_id", "qualified_date")
         .agg(
             F.min(F.when((F.col("day") >= F.col("qualified_date")) & (F.col("silence") >= silence_days), F.col("day")))

@@ -11,20 +11,16 @@ overwrite), so late rows update earlier days in place without double counting.
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.scalars import CHANNELS, WALK_IN_CARD, canonical
 from ..operators import cleaning
 from ..operators.cleaning import PAYLOAD, canonical_promo_id, validity
+from ..operators.labels import SILENCE_DAYS, purchase_silences
 from ..plans.batch import merge_profile_versions
-from ..session import shared_dir
+from ..session import PROGRAMME_START, shared_dir
 from ..sources import files
 from ..sources.schemas import SCHEMAS
 
@@ -168,79 +164,46 @@ def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*cols)
 
 
-# --------------------------------------------------------------------------- event-time alerts
-
-ALERT_SCHEMA = StructType([
-    StructField("customer_id", StringType()), StructField("qualified_date", DateType()),
-    StructField("last_purchase_date", DateType()), StructField("alert_date", DateType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("months", StringType()), StructField("qualified_date", DateType()),
-    StructField("last_day", DateType()), StructField("alerted_for", DateType()),
-])
-
-
-def _qualified(months: dict[str, list], need: int = 2):
-    """Second purchase date of the later month of the earliest adjacent busy pair, if any."""
-    keys = sorted(k for k, v in months.items() if len(v) >= need)
-    for k in keys:
-        y, m = int(k[:4]), int(k[5:7])
-        prev = f"{y - 1}-12" if m == 1 else f"{y}-{m - 1:02d}"
-        if prev in months and len(months[prev]) >= need:
-            return dt.date.fromisoformat(sorted(months[k])[need - 1][0])
-    return None
-
-
-def silence_alert_state(key, pdfs, state: GroupState, silence_days: int = 45):
-    """Per member: track busy months and the last purchase day; alert when the watermark passes
-    45 days after the last purchase of a qualified member."""
-    import json
-
-    (cid,) = key
-    if state.hasTimedOut:
-        months, qd, last, alerted = state.get
-        if qd is not None and last is not None and alerted != last:
-            yield pd.DataFrame({"customer_id": [cid], "qualified_date": [qd], "last_purchase_date": [last],
-                                "alert_date": [last + dt.timedelta(days=silence_days)]})
-            state.update((months, qd, last, last))
-        return
-    if state.exists:
-        months_s, qd, last, alerted = state.get
-        months = json.loads(months_s)
-    else:
-        months, qd, last, alerted = {}, None, None, None
-    for pdf in pdfs:
-        for d, tid in zip(pd.to_datetime(pdf["transaction_date"]).dt.date, pdf["transaction_id"]):
-            k = d.isoformat()[:7]
-            # the two earliest purchases of each month, unique by transaction (resends count once)
-            kept = {t: day for day, t in months.get(k, [])}
-            kept[tid] = min(kept.get(tid, d.isoformat()), d.isoformat())
-            months[k] = sorted((day, t) for t, day in kept.items())[:2]
-            if last is None or d > last:
-                last = d
-    if qd is None:
-        qd = _qualified(months)
-    state.update((json.dumps(months), qd, last, alerted))
-    fire = dt.datetime.combine(last + dt.timedelta(days=silence_days), dt.time())
-    state.setTimeoutTimestamp(int(fire.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
-    return
-    yield
-
-
-def streaming_silence_alerts(spark: SparkSession, source_dir: str, checkpoint: str, sink_dir: str,
-                             lateness: str = "75 days", max_files: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Alert once per silence when a qualified member has not bought for 45 days, in event time.
-
-    The watermark trails the latest purchase date by ``lateness`` (rows arrive
-    up to 75 days late); member state lives in the checkpointed state store.
+# --------------------------------------------------------------------------- silence alerts
+
+ALERT_KEY = ["customer_id", "last_purchase_date"]
+
+
+def silence_alerts(purchases: DataFrame, members: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFrame:
+    """Every silence of ``silence_days`` or more of a qualified member, up to the latest purchase date seen.
+
+    Purchases count by the rules of ``purchase_cleaning``. A date after the row's own load
+    doesn't move the clock. Without any valid purchase the result is empty.
     """
-    s = _stream(spark, source_dir, "purchases", max_files).withColumn("channel", canonical("channel", CHANNELS))
-    s = s.where(validity(s) & (F.col("customer_id") != WALK_IN_CARD))
-    ev = s.select("customer_id", "transaction_id", "transaction_date",
-                  F.col("transaction_date").cast("timestamp").alias("event_time"))
-    out = ev.withWatermark("event_time", lateness).groupBy("customer_id").applyInPandasWithState(
-        silence_alert_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    w = out.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    cleaned = cleaning.purchase_cleaning(purchases.drop("first_loaded_at"), members)
+    seen = F.least("transaction_date", F.col("loaded_at").cast("date"))
+    clock = cleaning.valid_purchases(cleaned).agg(F.max(seen)).first()[0] or PROGRAMME_START
+    joined = cleaning.profile_at(members, clock).where(F.col("join_date") <= F.lit(clock))
+    quiet = purchase_silences(joined, cleaning.member_purchases(cleaned), clock)
+    return quiet.where((F.col("day") >= F.col("qualified_date")) & (F.col("silence") >= silence_days)).select(
+        "customer_id", "qualified_date", F.col("day").alias("last_purchase_date"), F.date_add("day", silence_days).alias("alert_date"))
+
+
+def streaming_silence_alerts(spark: SparkSession, source_dir: str, members: DataFrame, state_dir: str, checkpoint: str,
+                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Alert once per silence when a qualified member has not bought for 45 days.
+
+    Time is the latest purchase date of the feed, so alerts don't wait for late rows, and
+    late or resent rows still count from their batch on. An alert that was raised stays.
+    Each batch reads the purchase table, as silent members are those the batch lacks.
+    """
+    table, alerts = f"{state_dir}/purchases", f"{state_dir}/alerts"
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        s = df.sparkSession
+        merge_purchase_batch(s, table, df)
+        fresh = silence_alerts(read_purchase_table(s, table), members)
+        if files.path_exists(s, f"{alerts}/*.parquet"):
+            fresh = fresh.join(s.read.parquet(alerts).select(ALERT_KEY), ALERT_KEY, "left_anti")
+        fresh.write.mode("append").parquet(alerts)
+
+    return _run(_stream(spark, source_dir, "purchases", max_files), batch, checkpoint, available_now)
+
+
+def read_silence_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir}/alerts").select("customer_id", "qualified_date", "last_purchase_date", "alert_date")

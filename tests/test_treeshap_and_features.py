@@ -58,6 +58,30 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, scratch):
     assert mean_abs[0] > mean_abs[1] > mean_abs[2]
 
 
+def _chain(features):
+    """A tree that splits on one feature after another, some of them twice."""
+    n = len(features)
+    split = np.r_[np.arange(n) * 2, n * 2]
+    feature, left, right = (np.full(2 * n + 1, -1) for _ in range(3))
+    feature[split[:-1]], left[split[:-1]], right[split[:-1]] = features, split[:-1] + 1, split[:-1] + 2
+    threshold = np.linspace(0.2, 0.8, 2 * n + 1)
+    cover = np.zeros(2 * n + 1)
+    cover[split] = 2.0 ** np.arange(n, -1, -1) * 3
+    cover[split[:-1] + 1] = cover[split[:-1]] - cover[split[1:]]
+    return treeshap.Tree(feature, threshold, left, right, np.sin(np.arange(2 * n + 1)), cover, 1.0)
+
+
+def test_tree_shap_of_repeated_and_of_many_features():
+    x = np.random.default_rng(3).random((20, 30))
+    short = _chain([0, 1, 2, 0, 3, 1])
+    phi, _, _ = treeshap.ensemble_shap([short], x[:, :4])
+    for k in range(5):
+        assert np.allclose(phi[k], _brute_shapley([short], x[k, :4], 4), atol=1e-9)
+    long = _chain(list(range(30)))
+    _, _, margin = treeshap.ensemble_shap([long], x)
+    assert np.allclose(margin, treeshap.predict_margin([long], x), atol=1e-9)
+
+
 def _members(spark):
     return spark.createDataFrame(
         [("C1", dt.date(2024, 1, 1), "Gauteng", "26-35", "Male", "Bronze", "App", None, dt.datetime(2024, 1, 1, 9)),
