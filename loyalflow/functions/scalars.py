@@ -88,16 +88,16 @@ def clamp_decimal(x: str | Column, lo: str, hi: str) -> Column:
     )
 
 
-def discounted_value(value: str | Column, promo_type: str | Column, pct: str | Column) -> Column:
-    """Basket value after a promo: only ``Discount`` takes off ``pct`` percent.
+def discounted_value(value: str | Column, promo_type: str | Column, pct: str | Column, factor: str = "1") -> Column:
+    """Basket value after a promo: only ``Discount`` takes off ``pct`` percent. ``factor`` scales the basket.
 
-    Decimal arithmetic rounded half away from zero; a Discount with a null
-    percent gives null.
+    Decimal arithmetic, rounded once, half away from zero; a Discount with a
+    null percent gives null.
     """
-    v = _col(value).cast("decimal(12,2)")
-    p = _col(pct).cast("decimal(5,2)")
-    factor = (F.lit(100).cast("decimal(5,2)") - p) / F.lit(100).cast("decimal(5,2)")
-    return F.when(_col(promo_type) == "Discount", F.round(v * factor, 2).cast("decimal(12,2)")).otherwise(v)
+    full = F.lit(100).cast("decimal(5,2)")
+    left = F.when(_col(promo_type) == "Discount", full - _col(pct).cast("decimal(5,2)")).otherwise(full)
+    scaled = _col(value).cast("decimal(12,2)") * left * F.lit(factor).cast("decimal(4,2)") * F.lit("0.01").cast("decimal(3,2)")
+    return F.round(scaled, 2).cast("decimal(12,2)")
 
 
 def category_lookup(c: str | Column, mapping: Mapping[str, object], default=None) -> Column:

@@ -95,6 +95,30 @@ def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_E
     )
 
 
+def churn_history(spine: DataFrame, member_rows: DataFrame, last_day, silence_days: int = SILENCE_DAYS) -> DataFrame:
+    """``churn_label`` for many days at once: one row per (as_of, customer_id) of ``spine``.
+
+    A member's long silences up to ``last_day`` are found once. A silence counts from its
+    ``silence_days``-th day on and lasts until the day before the next purchase, so each day's
+    label follows from these few spans.
+    """
+    day = F.col("day")
+    spans = (
+        purchase_silences(spine.select("customer_id").distinct(), member_rows, last_day)
+        .groupBy("customer_id", "qualified_date")
+        .agg(F.collect_list(F.when((day >= F.col("qualified_date")) & (F.col("silence") >= silence_days), F.struct(
+            F.date_add("day", silence_days).alias("since"), F.expr("date_add(day, silence)").alias("until")))).alias("spans"))
+        .select("customer_id", F.col("qualified_date").alias("_q"), "spans", F.array_min("spans")["since"].alias("_churn"))
+    )
+    at = F.col("as_of")
+    churned = F.coalesce(F.col("_churn") <= at, F.lit(False))
+    return spine.select("as_of", "customer_id").join(spans, "customer_id", "left").select(
+        "as_of", "customer_id", F.when(F.col("_q") <= at, F.col("_q")).alias("qualified_date"), churned.alias("churned"),
+        F.when(churned, F.col("_churn")).alias("churn_date"),
+        F.coalesce(F.exists("spans", lambda s: at.between(s["since"], s["until"])), F.lit(False)).alias("currently_lapsed"),
+    )
+
+
 def silence_target(population: DataFrame, member_rows: DataFrame, as_of, horizon: int = 30,
                    data_end=PROGRAMME_END) -> DataFrame:
     """1 when a member makes no purchase in (as_of, as_of + horizon]; null when the horizon passes ``data_end``."""

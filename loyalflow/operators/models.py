@@ -107,10 +107,39 @@ def promo_columns(df: DataFrame) -> DataFrame:
         out = out.withColumn(f"promo_type={_slug(t)}", (F.col("promo_type") == t).cast("double"))
     out = out.withColumn("promo_all_channels", (F.col("promo_channel") == "All").cast("double"))
     out = out.withColumn("promo_discount_pct", F.coalesce(F.col("discount_pct").cast("double"), F.lit(0.0)))
-    return out.withColumn("promo_days", F.col("days").cast("double"))
+    out = out.withColumn("promo_days", F.col("days").cast("double"))
+    return out.withColumn("promo_log_days", F.log(F.greatest("promo_days", F.lit(1.0))))
 
 
-PROMO_FEATURES = [f"promo_type={_slug(t)}" for t in PROMO_TYPES] + ["promo_all_channels", "promo_discount_pct", "promo_days"]
+PROMO_FEATURES = [f"promo_type={_slug(t)}" for t in PROMO_TYPES] + ["promo_all_channels", "promo_discount_pct", "promo_days", "promo_log_days"]
+
+
+def mean_probability(model: LogisticRegressionModel, campaigns: Sequence[Sequence[float]]) -> F.Column:
+    """A member's mean probability over campaigns, given the ``rawPrediction`` with all promo features at 0.
+
+    ``campaigns`` holds the values of ``PROMO_FEATURES``, which come last in the feature vector.
+    """
+    weights = model.coefficients.toArray()[-len(PROMO_FEATURES):]
+    shifts = F.array(*[F.lit(float(np.dot(weights, c))) for c in campaigns])
+    margin = vector_to_array("rawPrediction")[1]
+    total = F.aggregate(shifts, F.lit(0.0), lambda acc, s: acc + 1 / (1 + F.exp(-(margin + s))))
+    return total / len(campaigns)
+
+
+# --------------------------------------------------------------------------- saved models
+
+def save_churn_model(spark, model: GBTClassificationModel, names: Sequence[str], path: str) -> None:
+    """Save a fitted model with the names of its features, in vector order."""
+    model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(list(names),)], "features array<string>").coalesce(1).write.mode("overwrite").json(f"{path}/feature_list")
+
+
+def load_churn_model(spark, path: str, names: Sequence[str]) -> GBTClassificationModel:
+    """Load a saved model; fail when it was fitted on other features than ``names``."""
+    saved = spark.read.schema("features array<string>").json(f"{path}/feature_list").first()["features"]
+    if saved != list(names):
+        raise ValueError(f"the model in {path} expects other features: {sorted(set(saved) ^ set(names)) or 'another order'}")
+    return GBTClassificationModel.load(f"{path}/model")
 
 
 # --------------------------------------------------------------------------- explanations

@@ -349,3 +349,31 @@ def heavy_cards(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
     return j.where(F.col("approx_rows") >= F.col("_n") * F.lit(min_share)).select(
         "customer_id", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")
     )
+
+
+def member_base_bridge(spine: DataFrame, first, last) -> DataFrame:
+    """Opening and closing members per month and tier, and what changed between them.
+
+    ``spine`` holds members and their profiles on the last day of each month. Each of those days
+    closes one month and opens the next, from ``first`` up to, but not including, ``last``.
+    """
+    here = spine.where(F.col("exit_date").isNull() | (F.col("exit_date") > F.col("as_of")))
+    opens = F.date_add("as_of", 1)
+    sides = here.select("customer_id", "loyalty_tier", F.explode(F.array(
+        F.struct(opens.alias("month"), F.lit(True).alias("open")),
+        F.struct(F.add_months(opens, -1).alias("month"), F.lit(False).alias("open")))).alias("s")).select("customer_id", "loyalty_tier", "s.*")
+    both = sides.where((F.col("month") >= F.lit(first)) & (F.col("month") < F.lit(last))).groupBy("customer_id", "month").agg(
+        F.bool_or("open").alias("was"), F.bool_or(~F.col("open")).alias("stays"),
+        F.max(F.when(F.col("open"), F.col("loyalty_tier"))).alias("old"), F.max(F.when(~F.col("open"), F.col("loyalty_tier"))).alias("new"))
+    moved = F.col("was") & F.col("stays") & ~F.col("old").eqNullSafe(F.col("new"))
+
+    def side(tier: str, **counts):
+        names = ["opening", "joined", "exited", "moved_in", "moved_out", "closing"]
+        return F.struct(F.col(tier).alias("loyalty_tier"), *[counts.get(n, F.lit(False)).cast("long").alias(n) for n in names])
+
+    was, stays = F.col("was"), F.col("stays")
+    rows = both.select("month", F.explode(F.array(
+        side("old", opening=was, exited=was & ~stays, moved_out=moved),
+        side("new", closing=stays, joined=stays & ~was, moved_in=moved))).alias("r")).select("month", "r.*").where("opening + closing > 0")
+    sums = rows.groupBy("month", "loyalty_tier").agg(*[F.sum(c).alias(c) for c in rows.columns[2:]])
+    return sums.select("month", F.add_months("month", 1).alias("next_month"), "loyalty_tier", "opening", "joined", "exited", "moved_in", "moved_out", "closing")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import CHANNELS, WALK_IN_CARD, day_name, is_weekend
 from ..session import PROGRAMME_END, PROGRAMME_START, sized_broadcast
+from .cleaning import skew_safe_key
 from .enrich import with_day_stage
 
 
@@ -27,7 +28,9 @@ def data_quality_report(purchases: DataFrame, members: DataFrame, promotions: Da
     """Violations of each invariant, counted over rows as stored (repeats included)."""
     spark = purchases.sparkSession
     first_join = members.groupBy(F.col("customer_id").alias("_m")).agg(F.min("join_date").alias("_mj"))
-    p = purchases.join(first_join, F.col("customer_id") == F.col("_m"), "left")
+    # walk-in, null and repeated rows must not meet in one partition: spread those that match no member
+    spread = F.xxhash64("transaction_id", "loaded_at").cast("string")
+    p = purchases.withColumn("_spread", spread).join(first_join, skew_safe_key("customer_id", "_spread") == F.col("_m"), "left")
     p = with_day_stage(p, "transaction_date", day_stage, out="_stage")
     tx = p.agg(
         (F.count("*") - F.count_distinct("transaction_id")).alias("dup_transaction"),
@@ -46,7 +49,7 @@ def data_quality_report(purchases: DataFrame, members: DataFrame, promotions: Da
         (F.count("*") - F.count_distinct("redemption_id")).alias("dup_redemption"),
         F.count_if(F.col("_rc").isNull()).alias("orphan_redemption_customer"),
         F.count_if(F.col("_rp").isNull()).alias("orphan_redemption_promo"),
-        F.count_if(_flag(~F.col("redemption_date").between(F.col("start_date"), F.col("end_date")))).alias("redemption_window"),
+        F.count_if(F.col("_rp").isNotNull() & _flag(~F.col("redemption_date").between(F.col("start_date"), F.col("end_date")))).alias("redemption_window"),
     )
     ptype = F.lower(F.trim("promo_type"))
     pr = promotions.agg(

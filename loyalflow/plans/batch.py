@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import keyed_uniform
 from ..operators import cleaning, decisions, enrich, features, labels, profiling, promos, quality, sampling
-from ..session import PROGRAMME_END, as_date, run_dir
+from ..session import PROGRAMME_END, PROGRAMME_START, as_date, run_dir
 from ..sources import files
 from ..sources.schemas import SCHEMAS, TABLE_NAMES
 from ..sources.tables import read_table
@@ -282,6 +282,25 @@ def churn_label(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return _labels(RunContext(spark, tables_dir), as_of)[0]
 
 
+def churn_label_history(spark: SparkSession, tables_dir: str, dates=None, out_dir: str | None = None) -> DataFrame:
+    """Churn labels at each date (every Monday by default) as of that date, with the churned share per date beside them."""
+    ctx = RunContext(spark, tables_dir)
+    ds = [as_date(d) for d in (dates or weekly_mondays(first=dt.date(2023, 1, 2)))]
+    base = out_dir or run_dir(spark, "churn_history")
+    history = files.write_parquet(labels.churn_history(features.population_spine(ctx.intervals, ds), ctx.member_rows, max(ds)), f"{base}/labels")
+    share = F.try_divide(F.count_if("churned"), F.count("qualified_date")).alias("churned_share")
+    files.write_parquet(history.groupBy("as_of").agg(share), f"{base}/churned_share")
+    return history
+
+
+def member_base_bridge(spark: SparkSession, tables_dir: str, first=PROGRAMME_START, last=PROGRAMME_END) -> DataFrame:
+    """Monthly bridge per tier from opening to closing members: joins, exits and moves between tiers."""
+    ctx = RunContext(spark, tables_dir)
+    months = [dt.date(y, m, 1) for y in range(first.year, last.year + 2) for m in range(1, 13)]
+    months = [m for m in months if first.replace(day=1) <= m <= last + dt.timedelta(days=1)]
+    return profiling.member_base_bridge(features.population_spine(ctx.intervals, [m - dt.timedelta(days=1) for m in months]), months[0], months[-1])
+
+
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     lab, pop = _labels(RunContext(spark, tables_dir), as_of)
     return profiling.churn_rate_by_segment(lab, pop)

@@ -8,13 +8,12 @@ reads them several times), fits Spark MLlib models and scores members.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import decisions, features, models, profiling
-from ..session import PROGRAMME_END, as_date, cut_lineage, run_dir
+from ..operators import decisions, features, models, profiling, sampling
+from ..session import PROGRAMME_END, as_date, cut_lineage, run_dir, sized_broadcast
 from ..sources import files
 from .batch import SCORING_AS_OF, publish_scores, read_published, weekly_mondays
 from .context import RunContext
@@ -49,31 +48,33 @@ def _active(feats: DataFrame) -> DataFrame:
 
 
 class ChurnRun:
-    """Train the churn model up to a cutoff and score members at a run date."""
+    """Fit the churn model up to a cutoff, or take the one saved in ``model_dir``, and score members at run dates."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cutoff, score_at=None, extra_dates=()):
+    def __init__(self, spark: SparkSession, tables_dir: str, cutoff, score_at=None, extra_dates=(), model_dir: str | None = None):
         self.spark = spark
         self.ctx = RunContext(spark, tables_dir)
         self.cutoff = as_date(cutoff)
-        self.train_dates = training_mondays(self.cutoff)
+        self.train_dates = [] if model_dir else training_mondays(self.cutoff)
         self.score_at = as_date(score_at) if score_at else None
         dates = set(self.train_dates) | {as_date(d) for d in extra_dates}
         if self.score_at:
             dates.add(self.score_at)
         self.feats = _feature_rows(self.ctx, sorted(dates))
         self.names = models.feature_columns()
-        labelled = _labelled(self.ctx, self.feats.where(F.col("as_of").isin(self.train_dates)), self.train_dates,
-                             data_end=self.cutoff)
-        self.train = models.prepare(labelled)
-        self.model = models.fit_churn_model(self.train)
-        self.model_dir = run_dir(spark, "churn_model")
+        self.model_dir = model_dir or self._fit()
         self.model_path = f"{self.model_dir}/model"
-        self.model.write().overwrite().save(self.model_path)
-        spark.createDataFrame([(json.dumps(self.names), str(self.cutoff))], "features string, cutoff string").write.mode(
-            "overwrite").json(f"{self.model_dir}/feature_list")
-
-    def scored(self) -> DataFrame:
-        rows = _active(self.feats.where(F.col("as_of") == F.lit(self.score_at)))
+        self.model = models.load_churn_model(spark, self.model_dir, self.names)
+
+    def _fit(self) -> str:
+        rows = self.feats.where(F.col("as_of").isin(self.train_dates))
+        train = cut_lineage(_labelled(self.ctx, rows, self.train_dates, data_end=self.cutoff))
+        path = run_dir(self.spark, "churn_model")
+        models.save_churn_model(self.spark, models.fit_churn_model(models.prepare(train)), self.names, path)
+        return path
+
+    def scored(self, dates=None) -> DataFrame:
+        """Members enrolled at each of ``dates`` (the run date by default), with the model's columns."""
+        rows = _active(self.feats.where(F.col("as_of").isin(list(dates or [self.score_at]))))
         return self.model.transform(models.prepare(rows))
 
     def scores(self) -> DataFrame:
@@ -109,14 +110,49 @@ def churn_model_training(spark: SparkSession, tables_dir: str, train_end=dt.date
     return spark.read.parquet(f"{base}/validation_metrics")
 
 
-def churn_model_scores(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF) -> DataFrame:
+def churn_model_scores(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, model_dir: str | None = None) -> DataFrame:
     """Probability of 30 silent days for every member enrolled at ``as_of``."""
-    return ChurnRun(spark, tables_dir, as_of, score_at=as_of).scores()
-
-
-def churn_explanations(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF) -> DataFrame:
+    return ChurnRun(spark, tables_dir, as_of, score_at=as_of, model_dir=model_dir).scores()
+
+
+def saved_model_scoring(spark: SparkSession, tables_dir: str, train_end=dt.date(2024, 10, 28), run_dates=None,
+                        model_dir: str | None = None) -> DataFrame:
+    """Score many Mondays with one saved model (fitted up to ``train_end`` unless given), next to what happened."""
+    dates = [as_date(d) for d in (run_dates or weekly_mondays(first=dt.date(2024, 11, 4)))]
+    run = ChurnRun(spark, tables_dir, train_end, extra_dates=dates, model_dir=model_dir)
+    scored = run.scored(dates).select("as_of", "customer_id", models.probability_of_one(None).alias("churn_probability"))
+    target = features.forward_silence(run.ctx.member_rows, scored.select("customer_id", "as_of"), max(dates), HORIZON, PROGRAMME_END)
+    return scored.join(target, ["as_of", "customer_id"])
+
+
+def churn_score_calibration(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per run date and tenth of the churn probability: members, and how many of them did fall silent."""
+    known = saved_model_scoring(spark, tables_dir, model_dir=model_dir).where("target is not null")
+    band = F.least(F.floor(F.col("churn_probability") * 10), F.lit(9)).cast("int")
+    return known.groupBy("as_of", band.alias("band")).agg(
+        F.count("*").alias("members"), F.sum("target").cast("long").alias("silent"),
+        F.avg("churn_probability").alias("mean_probability"), F.avg(F.col("target").cast("double")).alias("silent_share"))
+
+
+def member_feature_drift(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, days: int = 7, high_risk: float = 0.6,
+                         model_dir: str | None = None) -> DataFrame:
+    """Change of each member's features and churn risk over the last ``days``, both dates scored by one model."""
+    now = as_date(as_of)
+    then = now - dt.timedelta(days=days)
+    run = ChurnRun(spark, tables_dir, then, extra_dates=[then, now], model_dir=model_dir)
+    names = [c for c in models.NUMERIC_FEATURES if c != "tenure_days"]
+    rows = run.scored([then, now]).select("as_of", "customer_id", *names, models.probability_of_one(None).alias("probability"))
+    old = rows.where(F.col("as_of") == F.lit(then)).alias("old")
+    new = rows.where(F.col("as_of") == F.lit(now)).alias("new")
+    before, after = F.col("old.probability"), F.col("new.probability")
+    return new.join(old, "customer_id").select(
+        "customer_id", *[(F.col(f"new.{c}") - F.col(f"old.{c}")).cast(rows.schema[c].dataType).alias(f"{c}_change") for c in names],
+        before.alias("probability_before"), after.alias("probability_after"), ((before < high_risk) & (after >= high_risk)).alias("risk_jumped"))
+
+
+def churn_explanations(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, model_dir: str | None = None) -> DataFrame:
     """Per-member, per-feature SHAP values of the churn model's margin at ``as_of``."""
-    return ChurnRun(spark, tables_dir, as_of, score_at=as_of).explanations()
+    return ChurnRun(spark, tables_dir, as_of, score_at=as_of, model_dir=model_dir).explanations()
 
 
 def feature_importance(shap: DataFrame) -> DataFrame:
@@ -126,8 +162,8 @@ def feature_importance(shap: DataFrame) -> DataFrame:
     return agg.select("feature", "mean_abs_shap", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def churn_feature_importance(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF) -> DataFrame:
-    return feature_importance(churn_explanations(spark, tables_dir, as_of))
+def churn_feature_importance(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, model_dir: str | None = None) -> DataFrame:
+    return feature_importance(churn_explanations(spark, tables_dir, as_of, model_dir))
 
 
 # --------------------------------------------------------------------------- promotions
@@ -176,7 +212,7 @@ def promo_response_scores(spark: SparkSession, tables_dir: str, as_of=dt.date(20
 
 
 class UpliftModel:
-    """T-learner: one logistic model per arm of the randomised hold-out campaigns."""
+    """T-learner: one logistic model per arm of the randomised hold-out campaigns, on member and campaign features."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, train_ids: list[str], extra_dates=(), ctx=None,
                  feats: DataFrame | None = None):
@@ -187,17 +223,33 @@ class UpliftModel:
             "as_of", F.date_sub("start_date", 1))
         dates = set(uplift_dates(ctx, train_ids)) | {as_date(d) for d in extra_dates}
         self.feats = feats if feats is not None else _feature_rows(ctx, sorted(dates))
-        rows = self.resp.where(F.col("promo_id").isin(train_ids)).join(self.feats, ["customer_id", "as_of"])
-        rows = models.prepare(rows.withColumn("label", F.col("responded").cast("double")))
-        self.names = models.feature_columns()
+        cat = ctx.catalog.select("promo_id", "promo_type", F.col("channel").alias("promo_channel"), "discount_pct", "days")
+        self.campaigns = sized_broadcast(models.promo_columns(cat).select("promo_id", *[f"`{c}`" for c in models.PROMO_FEATURES]))
+        learned = self.campaigns.where(F.col("promo_id").isin(train_ids)).orderBy("promo_id").collect()
+        self.trained_on = [[r[c] or 0.0 for c in models.PROMO_FEATURES] for r in learned]
+        rows = cut_lineage(self.tested(train_ids).withColumn("label", F.col("responded").cast("double")))
+        rows = models.prepare(rows, extra=models.PROMO_FEATURES)
         self.treated = models.fit_logistic(rows.where("treated"))
         self.control = models.fit_logistic(rows.where("not treated"))
 
-    def uplift(self, prepared: DataFrame) -> DataFrame:
-        pt = self.treated.transform(prepared).select("*", models.probability_of_one(None).alias("_pt")).drop(
-            "rawPrediction", "probability", "prediction")
-        pc = self.control.transform(pt).select("*", models.probability_of_one(None).alias("_pc"))
-        return pc.withColumn("uplift", F.col("_pt") - F.col("_pc"))
+    def tested(self, promo_ids: list[str]) -> DataFrame:
+        """Members in an arm of the campaigns, with their response and features the day before each began."""
+        rows = self.resp.where(F.col("promo_id").isin(promo_ids)).join(self.feats.drop("exit_date"), ["customer_id", "as_of"])
+        return rows.join(self.campaigns, "promo_id")
+
+    def _uplift(self, rows: DataFrame, chance) -> DataFrame:
+        prepared = models.prepare(rows, extra=models.PROMO_FEATURES)
+        pt = self.treated.transform(prepared).select("*", chance(self.treated).alias("_pt")).drop("rawPrediction", "probability", "prediction")
+        return self.control.transform(pt).withColumn("uplift", F.col("_pt") - chance(self.control))
+
+    def campaign_uplift(self, rows: DataFrame) -> DataFrame:
+        """Uplift of members for the campaign whose features are in their row."""
+        return self._uplift(rows, lambda model: models.probability_of_one(None))
+
+    def member_uplift(self, rows: DataFrame) -> DataFrame:
+        """Mean uplift of members over the campaigns that the model learned from."""
+        plain = rows.select("*", *[F.lit(0.0).alias(c) for c in models.PROMO_FEATURES])
+        return self._uplift(plain, lambda model: models.mean_probability(model, self.trained_on))
 
     def save(self, base: str) -> None:
         self.treated.write().overwrite().save(f"{base}/uplift_treated")
@@ -223,28 +275,52 @@ def promo_uplift_scores(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_O
     train_ids = [p["promo_id"] for p in _holdout_promos(ctx) if p["end_date"] <= a]
     um = UpliftModel(spark, tables_dir, train_ids, extra_dates=[a], ctx=ctx)
     rows = _active(um.feats.where(F.col("as_of") == F.lit(a)))
-    return um.uplift(models.prepare(rows)).select("customer_id", "uplift")
+    return um.member_uplift(rows).select("customer_id", "uplift")
 
 
-def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count: int = 3,
-                               out_dir: str | None = None) -> DataFrame:
-    """Fit uplift on earlier hold-out campaigns and check it on the latest ``test_count`` of them."""
+def _tested_uplift(spark: SparkSession, tables_dir: str, test_count: int) -> tuple[UpliftModel, list[str]]:
+    """Uplift learned from hold-out campaigns that ended before the latest ``test_count`` began, and those campaigns."""
     ctx = RunContext(spark, tables_dir)
     hp = _holdout_promos(ctx)
     test = hp[-test_count:]
     first_test = min(p["start_date"] for p in test)
     train_ids = [p["promo_id"] for p in hp[:-test_count] if p["end_date"] < first_test]
-    test_ids = [p["promo_id"] for p in test]
-    um = UpliftModel(spark, tables_dir, train_ids,
-                     extra_dates=[p["start_date"] - dt.timedelta(days=1) for p in test], ctx=ctx)
+    return UpliftModel(spark, tables_dir, train_ids, extra_dates=[p["start_date"] - dt.timedelta(days=1) for p in test],
+                       ctx=ctx), [p["promo_id"] for p in test]
+
+
+def _arm_rates() -> list:
+    return [F.count_if(F.col("treated")).alias("treated"), F.count_if(~F.col("treated")).alias("control"),
+            F.avg(F.when(F.col("treated"), F.col("responded").cast("double"))).alias("treated_rate"),
+            F.avg(F.when(~F.col("treated"), F.col("responded").cast("double"))).alias("control_rate")]
+
+
+def uplift_targeting_curve(spark: SparkSession, tables_dir: str, test_count: int = 3, groups: int = 10) -> DataFrame:
+    """Response per tenth of predicted uplift in hold-out campaigns the model never saw."""
+    um, test_ids = _tested_uplift(spark, tables_dir, test_count)
+    scored = um.campaign_uplift(um.tested(test_ids)).select("promo_id", "customer_id", "treated", "responded", "uplift")
+    # number all rows by campaign and falling uplift; a campaign's first number gives the place within it
+    ranked = sampling.sequential_ids(scored, ["promo_id", -F.col("uplift"), "customer_id"], out="_at")
+    span = F.broadcast(ranked.groupBy("promo_id").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")))
+    place, small, extra = F.col("_at") - F.col("_first"), F.floor(F.col("_n") / groups), F.col("_n") % groups
+    long = extra * (small + 1)  # rows in the groups that have one more
+    tenth = F.when(place < long, F.floor(place / (small + 1))).otherwise(extra + F.floor((place - long) / small)) + 1
+    sums = ranked.join(span, "promo_id").groupBy("promo_id", tenth.cast("int").alias("tenth")).agg(
+        *_arm_rates(), F.avg("uplift").alias("predicted_uplift"), F.count_if(F.col("treated") & (F.col("responded") == 1)).alias("_bt"),
+        F.count_if(~F.col("treated") & (F.col("responded") == 1)).alias("_bc"))
+    upto = Window.partitionBy("promo_id").orderBy("tenth")
+    so_far = {c: F.sum(c).over(upto) for c in ("treated", "control", "_bt", "_bc")}
+    gain = so_far["_bt"] - F.try_divide(so_far["_bc"] * so_far["treated"].cast("double"), so_far["control"])
+    return sums.select("promo_id", "tenth", "treated", "control", "treated_rate", "control_rate", "predicted_uplift", gain.alias("extra_buyers"))
+
+
+def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count: int = 3,
+                               out_dir: str | None = None) -> DataFrame:
+    """Fit uplift on earlier hold-out campaigns and check it on the latest ``test_count`` of them."""
+    um, test_ids = _tested_uplift(spark, tables_dir, test_count)
     resp = um.resp.where(F.col("promo_id").isin(test_ids))
-    observed = resp.groupBy("promo_id").agg(
-        F.count_if(F.col("treated")).alias("treated"), F.count_if(~F.col("treated")).alias("control"),
-        F.avg(F.when(F.col("treated"), F.col("responded").cast("double"))).alias("treated_rate"),
-        F.avg(F.when(~F.col("treated"), F.col("responded").cast("double"))).alias("control_rate"),
-    ).withColumn("observed_uplift", F.col("treated_rate") - F.col("control_rate"))
-    pred_rows = models.prepare(resp.join(um.feats.drop("exit_date"), ["customer_id", "as_of"]))
-    predicted = um.uplift(pred_rows).groupBy("promo_id").agg(F.avg("uplift").alias("predicted_uplift"))
+    observed = resp.groupBy("promo_id").agg(*_arm_rates()).withColumn("observed_uplift", F.col("treated_rate") - F.col("control_rate"))
+    predicted = um.campaign_uplift(um.tested(test_ids)).groupBy("promo_id").agg(F.avg("uplift").alias("predicted_uplift"))
     out = observed.join(predicted, "promo_id", "left").select(
         "promo_id", F.col("treated").cast("long"), F.col("control").cast("long"), "treated_rate", "control_rate",
         "observed_uplift", "predicted_uplift")
@@ -258,17 +334,22 @@ def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count:
 
 # --------------------------------------------------------------------------- weekly run
 
-def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Score every enrolled member, choose actions and briefs, and publish ``weekly_scores_<as_of>``."""
+def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None,
+                       model_dir: str | None = None) -> DataFrame:
+    """Score every enrolled member, choose actions and briefs, and publish ``weekly_scores_<as_of>``.
+
+    The churn model is fitted up to ``as_of`` unless ``model_dir`` names a saved one, such as
+    ``<out_dir>/models/churn_<date>`` of an earlier run.
+    """
     a = as_date(as_of)
     probe = RunContext(spark, tables_dir)
     train_ids = [p["promo_id"] for p in _holdout_promos(probe) if p["end_date"] <= a]
     # one feature pass serves both models: churn snapshots, uplift campaign dates and the run date
-    churn = ChurnRun(spark, tables_dir, a, score_at=a, extra_dates=uplift_dates(probe, train_ids))
+    churn = ChurnRun(spark, tables_dir, a, score_at=a, extra_dates=uplift_dates(probe, train_ids), model_dir=model_dir)
     ctx = churn.ctx
     um = UpliftModel(spark, tables_dir, train_ids, ctx=ctx, feats=churn.feats)
     scored = churn.scored()
-    up = um.uplift(models.prepare(_active(um.feats.where(F.col("as_of") == F.lit(a))))).select("customer_id", "uplift")
+    up = um.member_uplift(_active(um.feats.where(F.col("as_of") == F.lit(a)))).select("customer_id", "uplift")
     base = scored.select("customer_id", "loyalty_tier", "recency_days", "monetary",
                          models.probability_of_one(None).alias("churn_probability"))
     missing = F.raise_error(F.concat(F.lit("no uplift for member "), "customer_id")).cast("double")
@@ -284,7 +365,44 @@ def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF
         s.select("customer_id", "loyalty_tier"), segs)
     out = out_dir or run_dir(spark, "weekly_run")
     publish_scores(final, out, a)
-    churn.model.write().overwrite().save(f"{out}/models/churn_{a.isoformat()}")
+    models.save_churn_model(spark, churn.model, churn.names, f"{out}/models/churn_{a.isoformat()}")
     um.save(f"{out}/models")
     pub = read_published(spark, out)
     return pub.where(F.col("run_date") == F.lit(a)).drop("run_date")
+
+
+def rank_published(spark: SparkSession, out_dir: str, as_of) -> DataFrame:
+    """Rank the scores published for ``as_of`` and write them to ``priority_list_<as_of>``; fail when there are none."""
+    day = as_date(as_of).isoformat()
+    if not files.path_exists(spark, f"{out_dir}/weekly_scores_{day}/_SUCCESS"):
+        raise ValueError(f"no scores are published for {day} in {out_dir}")
+    scores = read_published(spark, out_dir).where(F.col("run_date") == F.lit(as_date(as_of)))
+    path = f"{out_dir}/priority_list_{day}"
+    ranked = decisions.rank_members(scores.drop("run_date"))
+    files.write_csv(ranked, path)
+    return files.read_csv(spark, path, ranked.schema)
+
+
+def weekly_priority_list(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The week's members in the order marketing should call on them; scores them first unless ``out_dir`` has their scores."""
+    out = out_dir or run_dir(spark, "weekly_run")
+    if out_dir is None:
+        weekly_scoring_run(spark, tables_dir, as_of, out)
+    return rank_published(spark, out, as_of)
+
+
+def weekly_action_backtest(spark: SparkSession, tables_dir: str, test_count: int = 3) -> DataFrame:
+    """Replay the weekly run before each of the latest hold-out campaigns and compare its actions with the response."""
+    ctx = RunContext(spark, tables_dir)
+    resp = profiling.arm_responses(profiling.exposure_arms(ctx.tables.promo_exposures), ctx.member_rows, ctx.tables.promotions)
+    out = None
+    for p in _holdout_promos(ctx)[-test_count:]:
+        eve = p["start_date"] - dt.timedelta(days=1)
+        monday = eve - dt.timedelta(days=eve.weekday())
+        scored = weekly_scoring_run(spark, tables_dir, monday).select("customer_id", "recommended_action")
+        sums = resp.where(F.col("promo_id") == p["promo_id"]).join(scored, "customer_id").groupBy("recommended_action").agg(*_arm_rates())
+        actions = spark.createDataFrame([(p["promo_id"], monday, a) for a in decisions.ACTIONS], "promo_id string, as_of date, recommended_action string")
+        rows = actions.join(sums, "recommended_action", "left")
+        out = rows if out is None else out.unionByName(rows)
+    return out.select("promo_id", "as_of", "recommended_action", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("treated", "control")],
+                      "treated_rate", "control_rate", (F.col("treated_rate") - F.col("control_rate")).alias("uplift"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import re
 import tempfile
 import uuid
 
@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="loyalflow-")
         spark.conf.set("spark.checkpoint.dir", d)
@@ -44,12 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of ``job``."""
+    """Path of a new folder under the shared folder for one run of ``job``; the first write creates it."""
     base = shared_dir(spark)
-    path = f"{base}/loyalflow/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/loyalflow/{job}/{uuid.uuid4().hex}"
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
