@@ -116,11 +116,11 @@ def profile_at(members: DataFrame, as_of) -> DataFrame:
 # --------------------------------------------------------------------------- purchases
 
 def latest_purchase_rows(purchases: DataFrame) -> DataFrame:
-    """One row per transaction_id: latest-loaded payload, first load time and load count."""
+    """One row per transaction_id: latest-loaded payload, first load time and load count. An unknown load time is the earliest."""
     return (
         purchases.groupBy("transaction_id")
         .agg(
-            F.max_by(F.struct(*PAYLOAD, "loaded_at"), F.col("loaded_at")).alias("p"),
+            F.max_by(F.struct(*PAYLOAD, "loaded_at"), F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp_ntz"))).alias("p"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.count("*").alias("loads"),
         )

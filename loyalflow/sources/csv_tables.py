@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from .files import CSV_OPTIONS
+from .files import CSV_READ_OPTIONS
 from .schemas import SCHEMAS
 from .tables import SchemaMismatch, table_path
 
@@ -31,7 +31,7 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFr
     A missing, unknown or repeated name raises ``SchemaMismatch`` at once. A value that does not
     fit its type, or a file whose header differs from the first one's, fails the reading job.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("lineSep", "\n")
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     header = reader.csv(path).columns
     if sorted(header) != sorted(schema.fieldNames()):
         raise SchemaMismatch(f"{path}: the header is {header}, expected the names {schema.fieldNames()}")

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Nulls are written as nothing and empty texts as "". Another null text on reading keeps the two apart.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -36,7 +38,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV export back with a declared schema (quoted multi-line fields allowed)."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
