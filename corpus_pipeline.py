@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loyalflow.llm import bpe, decontaminate, neardup, secrets, toxicity
 from loyalflow.session import shared_dir
 
+SIMILARITY = 80  # percent of shared shingles from which two documents are near duplicates
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -26,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id. Rows without an id stay."""
-    copies = neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = neardup.near_duplicates(docs, percent=SIMILARITY).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

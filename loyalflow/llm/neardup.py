@@ -2,20 +2,22 @@
 
 1. Each text becomes the set of its word shingles. Equal sets are one class from here on,
    so thousands of copies cost as much as one.
-2. One hash of each shingle puts it into one of ``BINS`` bins; a bin keeps its smallest hash.
+2. One hash of each shingle puts it into one of some 200 to 300 bins; a bin keeps its smallest hash.
    Empty bins borrow from bins picked by a fixed random order for each bin (optimal
    densification), so short texts have full signatures whose agreement still equals similarity.
-3. Groups of ``ROWS`` bins form ``BANDS`` bucket keys. In each bucket the most central class is
-   the hub of a star: members are compared with the hub, not with each other.
+3. Groups of bins (bands) form bucket keys. In each bucket the most central class is the hub of
+   a star: members are compared with the hub, not with each other.
 4. Links are confirmed on the full sets. Classes that a star leaves in different components of
    one bucket are then compared directly, unless they have too many shingles of their own to
    be similar to any other. So no link is lost.
 
-Two classes at the similarity limit miss each other in all buckets with a chance of 4e-8.
+The number of bands and of bins in each follows from the similarity limit, so that two classes
+at the limit miss each other in all buckets with a chance of ``MISS`` at most.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +30,19 @@ from loyalflow.llm.components import components
 from loyalflow.session import cut_lineage
 
 WORDS = 5  # in a shingle
-PERCENT = 85  # least similarity: 100 * shared shingles >= PERCENT * all shingles of both
-BANDS, ROWS = 44, 7
-BINS = BANDS * ROWS
+PERCENT = 85  # least similarity if none is given: 100 * shared shingles >= PERCENT * all shingles of both
+BANDS = 44  # at most, unless single bins need more
+MISS = 4.2e-8
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def layout(percent: int) -> tuple[int, int]:
+    """Number of bands and of bins in each: the most bins that ``BANDS`` bands can have within ``MISS``."""
+    needed = lambda rows: math.ceil(math.log(MISS) / math.log1p(-(min(percent, 99) / 100) ** rows))
+    rows = max((r for r in range(2, 17) if needed(r) <= BANDS), default=1)
+    return needed(rows), rows
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted within each text, and the n+1 offsets of the texts.
 
@@ -63,25 +72,25 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple
     return value, np.searchsorted(owner, np.arange(n + 1))
 
 
-def signatures(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def signatures(sets: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
     """Densified one-permutation signatures, one row a text; rows of empty sets are undefined."""
     n = len(offsets) - 1
     owner = np.repeat(np.arange(n), np.diff(offsets))
     value = ta.mix(sets ^ np.uint64(0x5851F42D4C957F2D))
-    place = owner * BINS + (value % np.uint64(BINS)).astype(np.int64)
-    out = np.full(n * BINS, _NONE)
+    place = owner * bins + (value % np.uint64(bins)).astype(np.int64)
+    out = np.full(n * bins, _NONE)
     order = np.lexsort((value, place))
     place, value = place[order], value[order]
     first = np.ones(len(place), bool)
     first[1:] = place[1:] != place[:-1]
     out[place[first]] = value[first]
-    own = out.reshape(n, BINS)
+    own = out.reshape(n, bins)
     out = own.copy()
     doc, bin_ = np.nonzero((own == _NONE) & (np.diff(offsets) > 0)[:, None])
     turn = 0
     while len(doc):
         turn += 1
-        source = (ta.mix(bin_.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(turn << 32)) % np.uint64(BINS)).astype(np.int64)
+        source = (ta.mix(bin_.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(turn << 32)) % np.uint64(bins)).astype(np.int64)
         found = own[doc, source]
         full = found != _NONE
         out[doc[full], bin_[full]] = found[full]
@@ -89,21 +98,23 @@ def signatures(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
+def describe(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """Key, size and digest (two 64-bit sums) of each text's shingle set, with its bucket keys."""
+    bands, width = layout(percent)
+
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.batches(rows):
             sets, at = shingles(*ta.text_bytes(batch.column(1)))
             size = np.diff(at)
             total = lambda x: (lambda c: c[at[1:]] - c[at[:-1]])(np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64))))
-            sign = signatures(sets, at).reshape(-1, BANDS, ROWS)
-            band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), sign.shape[:2]).copy()
-            for r in range(ROWS):
+            sign = signatures(sets, at, bands * width).reshape(-1, bands, width)
+            band = np.broadcast_to(np.arange(bands, dtype=np.uint64), sign.shape[:2]).copy()
+            for r in range(width):
                 band = ta.mix(band * np.uint64(0x9E3779B97F4A7C15) + sign[:, :, r])
             # Sets this small are linked with equal ones only, which need no bucket.
-            useful = (size + 1) * PERCENT <= size * 100
-            useful |= size * PERCENT <= (size - 1) * 100
-            kept = np.where(useful, BANDS, 0)
+            useful = (size + 1) * percent <= size * 100
+            useful |= size * percent <= (size - 1) * 100
+            kept = np.where(useful, bands, 0)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(size), pa.array(ta.mix(total(sets)).view(np.int64)), pa.array(total(ta.mix(sets)).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(band[useful].ravel().view(np.int64))),
@@ -123,26 +134,26 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, shingles array<long>")
 
 
-def alike(shared: Column, a: Column, b: Column) -> Column:
-    return shared * 100 >= (a + b - shared) * PERCENT
+def alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    return shared * 100 >= (a + b - shared) * percent
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
     both = pairs.join(left, "a").join(right, "b")
-    return both.where(alike(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"))).select("a", "b")
+    return both.where(alike(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups of near-duplicate documents.
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """Groups of near-duplicate documents: those that share ``percent`` of all shingles of both, at least.
 
     Returns the key, ``n_shingles``, ``component_id`` (the smallest key that the document is linked
     with directly or through others) and ``kept`` (whether that is its own), one row for each
     input row. Documents without words are linked with nothing. Rows without a key are left
     out; rows that repeat a key are one document if their texts are alike, and each keep their row.
     """
-    rows = cut_lineage(describe(docs.where(F.col(key).isNotNull()), key, text))
+    rows = cut_lineage(describe(docs.where(F.col(key).isNotNull()), key, text, percent))
     classes = cut_lineage(rows.where("n > 0").groupBy("d1", "d2").agg(F.min("doc").alias("class"), F.min("n").alias("n"), F.min_by("buckets", "doc").alias("buckets")))
     member = classes.select(F.explode("buckets").alias("bucket"), "class", "n")
     crowded = member.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
@@ -152,11 +163,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sets = cut_lineage(shingle_sets(texts.join(central.select(F.col("class").alias("doc")), "doc")).dropDuplicates(["doc"]))
 
-    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     hubs = member.groupBy("bucket").agg(F.max(F.struct("weight", "class", "n")).alias("hub"))
     stars = (member.join(hubs, "bucket").where((F.col("class") != F.col("hub.class")) & near(F.col("n"), F.col("hub.n")))
              .select(F.col("hub.class").alias("a"), F.col("class").alias("b")).distinct())
-    links = cut_lineage(confirmed(stars, sets))
+    links = cut_lineage(confirmed(stars, sets, percent))
 
     grouped = components(links)
     member = member.join(grouped, member["class"] == grouped["node"], "left").select("bucket", "class", "n", F.coalesce("component", "class").alias("part"))
@@ -172,9 +183,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     first = F.array_min(F.array_intersect("buckets", "others"))  # a pair comes up in one of its buckets only
     pairs = (open_.withColumnRenamed("class", "a").join(other, "bucket")
              .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))
-                    & alike(F.least("common", "shared"), F.col("n"), F.col("m")) & (F.col("bucket") == first)).select("a", "b"))
+                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"), percent) & (F.col("bucket") == first)).select("a", "b"))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = cut_lineage(confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets))
+    more = cut_lineage(confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets, percent))
 
     final = components(links.union(more)) if not more.isEmpty() else grouped
     named = classes.join(final, classes["class"] == final["node"], "left").select("d1", "d2", F.coalesce("component", "class").alias("component"))

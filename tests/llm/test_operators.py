@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loyalflow.llm import bpe, decontaminate, fingerprint, langid, neardup, quality, secrets, substrings, tokenfile, toxicity
 from loyalflow.llm import textarrays as ta
 
@@ -91,6 +92,17 @@ def test_near_duplicates_match_all_pairs(docs, nothing, corpus):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_follow_the_limit(spark):
+    assert neardup.layout(85) == (44, 7)
+    words = [f"w{i}" for i in range(104)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:86]))], "doc_id long, text string")  # 82 of 100 shingles
+    small = spark.createDataFrame([(1, "a b c d e f g h i"), (2, "a b c d e f g h")], "doc_id long, text string")  # 4 of 5
+    for docs in (pair, small):
+        assert neardup.near_duplicates(docs).where("kept").count() == 2
+        assert neardup.near_duplicates(docs, percent=80).where("kept").count() == 1
+        assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
+
+
 @pytest.fixture(scope="module")
 def vocabulary_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
