@@ -11,6 +11,7 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,39 +43,52 @@ def base_spans(text: str) -> list[Span]:
     return [(a, b, BASE[k]) for a, k, b in sorted(found)]
 
 
-def _near(a: int, b: int, others: list[tuple[int, int]], reach: int) -> list[tuple[int, int]]:
-    """Of sorted disjoint intervals, those at most ``SCOPE`` from [a, b). ``reach``: the longest one."""
-    lo = bisect_left(others, (a - SCOPE - reach, 0))
-    hi = bisect_right(others, (b + SCOPE, 0))
-    first = next((x for x in others[lo:hi] if x[1] >= a - SCOPE), None)
-    if first is None:
-        return []
-    return [first] if others[hi - 1] == first else [first, others[hi - 1]]
+class _Intervals:
+    """Intervals sorted by start, of which those near a place are found by two searches."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.spans = spans
+        self.starts = [a for a, _ in spans]
+        self.reach = list(accumulate((b for _, b in spans), max))  # furthest end so far
+        self.marks = [0] * (len(spans) + 1)
+
+    def near(self, a: int, b: int, scope: int) -> tuple[int, int]:
+        """Index range of the intervals at most ``scope`` from [a, b)."""
+        return bisect_left(self.reach, a - scope), bisect_right(self.starts, b + scope)
+
+    def mark(self, first: int, last: int) -> None:
+        self.marks[first] += 1
+        self.marks[last] -= 1
+
+    def marked(self) -> list[tuple[int, int]]:
+        return [x for x, depth in zip(self.spans, accumulate(self.marks)) if depth]
 
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak secrets with the identifier and endpoint that complete them."""
     if "://" not in text and "=" not in text and ":" not in text and "." not in text:
         return []
-    ends = [m.span() for m in _ENDPOINT.finditer(text)]
-    if not ends:
+    ends = _Intervals([m.span() for m in _ENDPOINT.finditer(text)])
+    if not ends.spans:
         return []
-    own = [(a, b) for a, b, k in base if k == "access"]
-    logins = sorted(own + [m.span() for m in _LOGIN.finditer(text)])
-    if not logins:
+    own = {(a, b) for a, b, k in base if k == "access"}
+    logins = _Intervals(sorted([*own, *(m.span() for m in _LOGIN.finditer(text))]))
+    if not logins.spans:
         return []
-    taken = sorted([(a, b) for a, b, _ in base] + logins + ends)
-    widest = max(b - a for a, b in taken)
-    found: set[Span] = set()
+    taken = _Intervals(sorted([(a, b) for a, b, _ in base] + logins.spans + ends.spans))
+    found: list[Span] = []
     for m in _RANDOM.finditer(text):
         a, b = m.span()
-        if any(x[1] > a for x in taken[bisect_left(taken, (a - widest, 0)):bisect_left(taken, (b, 0))]):
+        first, last = taken.near(a + 1, b - 1, 0)
+        if first < last:
             continue
-        ids, points = _near(a, b, logins, widest), _near(a, b, ends, widest)
-        if ids and points:
-            found.add((a, b, "key"))
-            found.update((*x, "login") for x in ids if x not in own)
-            found.update((*x, "endpoint") for x in points)
+        ids, points = logins.near(a, b, SCOPE), ends.near(a, b, SCOPE)
+        if ids[0] < ids[1] and points[0] < points[1]:
+            found.append((a, b, "key"))
+            logins.mark(*ids)
+            ends.mark(*points)
+    found += [(*x, "login") for x in logins.marked() if x not in own]
+    found += [(*x, "endpoint") for x in ends.marked()]
     return sorted(found)
 
 

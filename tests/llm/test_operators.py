@@ -177,6 +177,17 @@ def test_secrets():
     assert secrets.redacted("x password=hunter22 y", secrets.base_spans("x password=hunter22 y")) == "x <assign> y"
 
 
+def test_all_parts_of_a_credential_are_reported():
+    # Made-up credentials.
+    key = "aB3dE5fG7hJ9kL1mN3pQ5"
+    parts = [f"{kind}{i}" for i in range(4) for kind in ("user=carol", "https://db.example.org/x")]
+    text = " ".join([*parts, key])
+    assert [text[a:b] for a, b, _ in secrets.spans(text)[1]] == [*parts, key]
+    for gap in (secrets.SCOPE, secrets.SCOPE + 1):
+        for text in (f"10.0.0.1{' ' * gap}{key} user=carol", f"user=carol {key}{' ' * gap}10.0.0.1"):
+            assert len(secrets.spans(text)[1]) == (3 if gap == secrets.SCOPE else 0)
+
+
 def test_redaction_keeps_rows_and_columns(docs, nothing):
     assert secrets.redact(docs).schema == docs.schema and secrets.redact(docs).where("text is null").count() == 1
     assert secrets.redact(nothing).count() == secrets.scan(nothing).count() == 0
