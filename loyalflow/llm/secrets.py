@@ -26,7 +26,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LOGIN = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,12}://[^\s\"'<>]{4,}|\b(?:host|server|endpoint)\x20*[:=]\x20*[\w.-]{4,}|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b", re.I | re.A)
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,128}(?![A-Za-z0-9+/_-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,}")
 
 BASE = ("assign", "access", "hex")
 LINKED = ("login", "key", "endpoint")

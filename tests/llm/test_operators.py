@@ -188,6 +188,14 @@ def test_all_parts_of_a_credential_are_reported():
             assert len(secrets.spans(text)[1]) == (3 if gap == secrets.SCOPE else 0)
 
 
+def test_long_keys_are_linked():
+    # Made-up credentials.
+    for size in (15, 16, 128, 129, 5000):
+        key = ("aB3" * size)[:size]
+        found = [x for *x, kind in secrets.spans(f"user=carol {key} https://db.example.org/x")[1] if kind == "key"]
+        assert found == ([[11, 11 + size]] if size >= 16 else [])
+
+
 def test_redaction_keeps_rows_and_columns(docs, nothing):
     assert secrets.redact(docs).schema == docs.schema and secrets.redact(docs).where("text is null").count() == 1
     assert secrets.redact(nothing).count() == secrets.scan(nothing).count() == 0
