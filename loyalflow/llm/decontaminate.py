@@ -3,7 +3,11 @@
 Benchmark texts are cut into overlapping passages. A document region within e edits of a
 passage of m bytes shares at least m + 1 - q - q * e strings of q bytes with it, all near one
 diagonal (document position minus passage position). So shared strings are counted in
-overlapping bands of diagonals, and only bands that reach the bound are aligned.
+overlapping bands of diagonals, first for each whole text, and where that reaches the bound,
+for each of its passages. Only passages that reach it too are aligned.
+
+Any excerpt of ``PASSAGE`` bytes starts at most half a ``STEP`` from a passage. What it then lacks
+of that passage is within the tolerated edits, so no excerpt is missed for where it starts.
 """
 
 from __future__ import annotations
@@ -20,75 +24,73 @@ from pyspark.sql import functions as F
 from loyalflow.llm import textarrays as ta
 
 Q = 10  # bytes of the counted strings
-PASSAGE, STEP = 100, 50  # any 150 bytes of a benchmark text hold a whole passage
+PASSAGE = 100
 EDIT_SHARE = 20  # one edit in so many bytes is tolerated
+STEP = 2 * (PASSAGE // EDIT_SHARE)  # bytes between the starts of passages
 BLOCK_BYTES = 2 << 20  # of benchmark texts searched for in one pass over the documents
 _BITS = 22
+_ALIGNED = 1 << 14  # passages aligned side by side
 _BLANK = ta.lower_ascii(np.arange(256, dtype=np.uint8))
 _BLANK[0x09:0x0E] = 0x20
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of some benchmark texts and an index of their strings."""
-
-    item: np.ndarray
-    texts: list[bytes]
-    edits: np.ndarray
-    least: np.ndarray  # shared strings that a match has at least
+    """Some benchmark texts, their passages, and an index of their strings."""
+
+    data: np.ndarray  # bytes of all texts
+    item: np.ndarray  # of each text
+    size: np.ndarray  # bytes of each passage of a text
+    edits: np.ndarray  # tolerated in each
+    least: np.ndarray  # shared strings that a match of one has at least
+    first: np.ndarray  # n+1 offsets of the texts' passages
+    begin: np.ndarray  # of each passage: where it starts in the data
     keys: np.ndarray  # sorted hashes of the strings
-    passage: np.ndarray  # of each string: its passage and place
+    text: np.ndarray  # of each string: its text and where it starts in the data
     place: np.ndarray
     seen: np.ndarray  # whether any string's hash begins with these bits
 
 
 def index(items: list[tuple[int, str]]) -> Passages:
     """Index of benchmark texts. Texts of fewer than ``Q`` bytes are too short to tell and left out."""
-    owner, texts = [], []
-    for item, text in items:
-        raw = _BLANK[np.frombuffer((text or "").encode(), np.uint8)].tobytes().strip()
-        last = max(len(raw) - PASSAGE, 0)
-        for a in sorted({*range(0, last, STEP), last}):
-            if len(raw) >= Q:
-                owner.append(item)
-                texts.append(raw[a:a + PASSAGE])
-    size = np.array([len(t) for t in texts], np.int64)
+    raw = [(item, _BLANK[np.frombuffer((text or "").encode(), np.uint8)].tobytes().strip()) for item, text in items]
+    raw = [(item, text) for item, text in raw if len(text) >= Q]
+    length = np.array([len(t) for _, t in raw], np.int64)
+    start = np.cumsum(length) - length
+    begins = [sorted({*range(0, max(n - PASSAGE, 0), STEP), max(n - PASSAGE, 0)}) for n in length.tolist()]
+    counts = np.array([len(b) for b in begins], np.int64)
+    size = np.minimum(length, PASSAGE)
     edits = np.minimum(size // EDIT_SHARE, (size - Q) // Q)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum(size)
-    at = ta.gather(size - Q + 1, ends - size)
+    data = np.frombuffer(b"".join(t for _, t in raw), np.uint8)
+    at = ta.gather(length - Q + 1, start)
     keys = ta.SegmentHash(data)(at, at + Q)
-    passage = np.repeat(np.arange(len(texts)), size - Q + 1)
     order = np.argsort(keys, kind="stable")
     seen = np.zeros(1 << _BITS, bool)
     seen[keys >> np.uint64(64 - _BITS)] = True
-    return Passages(np.array(owner, np.int64), texts, edits, size + 1 - Q - Q * edits, keys[order], passage[order], (at - (ends - size)[passage])[order], seen)
+    return Passages(
+        data, np.array([i for i, _ in raw], np.int64), size, edits, size + 1 - Q - Q * edits, np.concatenate(([0], np.cumsum(counts))),
+        np.array([x for b in begins for x in b], np.int64) + np.repeat(start, counts), keys[order], np.repeat(np.arange(len(raw)), length - Q + 1)[order], at[order], seen)
 
 
-def align(passage: bytes, region: np.ndarray, edits: int) -> tuple[int, int] | None:
-    """Fewest edits between the passage and any part of the region, and where that part ends.
+def align(passages: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each passage and any part of its region, and where that part ends.
 
-    The region starts near the passage's diagonal, so only the cells within its surplus length
-    of that diagonal are computed. None if more than ``edits`` are needed.
+    Both have a column for each pair. A region starts near the passage's diagonal, so only the
+    cells within its surplus length of that diagonal are computed.
     """
-    width = len(region) - len(passage) + 1
-    steps = np.arange(width)
-    cost = np.zeros(width, np.int64)  # cell k of row i: passage[:i] against a part ending at i + k
-    for i, byte in enumerate(passage):
-        best = cost + (region[i:i + width] != byte)
+    width = len(regions) - len(passages) + 1
+    steps = np.arange(width, dtype=np.int16)[:, None]
+    cost = np.zeros((width, passages.shape[1]), np.int16)  # cell k of row i: passage[:i] against a part ending at i + k
+    for i, byte in enumerate(passages):
+        best = cost + (regions[i:i + width] != byte)
         best[:-1] = np.minimum(best[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(best - steps) + steps
-        if cost.min() > edits:
-            return None
-    k = int(cost.argmin())
-    return int(cost[k]), len(passage) + k
+    k = cost.argmin(0)
+    return cost[k, np.arange(len(k))], len(passages) + k
 
 
-def matches(known: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-    """(text, item, start byte, end byte, edits) of passages found in the texts, each place once for each passage."""
-    if len(data) < Q or not len(known.keys):
-        return []
-    data = _BLANK[data]
+def _candidates(known: Passages, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, benchmark text, passage, and first possible start of matches with enough shared strings."""
     at = np.arange(len(data) - Q + 1)
     keys = ta.SegmentHash(data)(at, at + Q)
     at = np.flatnonzero(known.seen[keys >> np.uint64(64 - _BITS)])
@@ -99,38 +101,48 @@ def matches(known: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tupl
     doc = np.searchsorted(offsets, at, side="right") - 1
     inside = at + Q <= offsets[doc + 1]
     at, hit, doc = at[inside], hit[inside], doc[inside]
-    passage = known.passage[hit]
-    diagonal = at - known.place[hit] + PASSAGE  # never negative
-    width = known.edits[passage] + 1
-    band = diagonal // width
-    group = np.concatenate([np.stack((doc, passage, b), 1) for b in (band, band - 1)])
+    text, place, total = known.text[hit], known.place[hit], len(known.data)
+    band = (at - place + total) // (known.edits[text] + 1)  # of diagonals, never negative
+    group = np.concatenate([np.stack((doc, text, b), 1) for b in (band, band - 1)])
     if not len(group):
-        return []
+        return (np.zeros(0, np.int64),) * 4
     order = np.lexsort(group.T[::-1])
     group = group[order]
     first = np.flatnonzero(np.concatenate(([True], (group[1:] != group[:-1]).any(1))))
     count = np.diff(np.append(first, len(group)))
     enough = count >= known.least[group[first, 1]]
-    found: dict[tuple[int, int, int], tuple[int, int, int, int, int]] = {}
-    for doc_, p, b in group[first[enough]].tolist():
-        e, text = int(known.edits[p]), known.texts[p]
-        start = b * (e + 1) - PASSAGE
-        a = max(start - e, int(offsets[doc_]))
-        z = min(start + 2 * (e + 1) + e + len(text), int(offsets[doc_ + 1]))
-        exact = data[a:z].tobytes().find(text)
-        if exact >= 0:
-            edits, end = 0, exact + len(text)
-        elif z - a >= len(text) - e:
-            region = np.concatenate((data[a:z], np.zeros(max(0, len(text) - (z - a)) + e, np.uint8)))
-            result = align(text, region, e)
-            if result is None:
-                continue
-            edits, end = result
-        else:
-            continue
-        end = min(a + end, z)
-        found[doc_, p, end] = (doc_, int(known.item[p]), max(end - len(text), int(offsets[doc_])), end, edits)
-    return list(found.values())
+    doc, text, band = group[first[enough]].T
+    # Shared strings of each passage, by place within the group.
+    number = np.repeat(np.arange(len(doc)), count[enough])
+    places = np.sort(number * total + np.tile(place, 2)[order[np.repeat(enough, count)]])
+    passages = known.first[text + 1] - known.first[text]
+    passage, number = ta.gather(passages, known.first[text]), np.repeat(np.arange(len(doc)), passages)
+    doc, text, band = doc[number], text[number], band[number]
+    begin = number * total + known.begin[passage]
+    shared = np.searchsorted(places, begin + known.size[text] - Q, side="right") - np.searchsorted(places, begin, side="left")
+    start = band * (known.edits[text] + 1) - total + known.begin[passage]
+    return tuple(x[shared >= known.least[text]] for x in (doc, text, passage, start))
+
+
+def matches(known: Passages, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows (text, item, start byte, end byte, edits) of passages found in the texts, each place once for each passage."""
+    found = [np.zeros((0, 6), np.int64)]
+    if len(data) >= Q and len(known.keys):
+        data = _BLANK[data]
+        doc, text, passage, start = _candidates(known, data, offsets)
+        for size in np.unique(known.size[text]).tolist():
+            alike = np.flatnonzero(known.size[text] == size)
+            for some in np.split(alike, range(_ALIGNED, len(alike), _ALIGNED)):
+                d, edits = doc[some], known.edits[text[some]]
+                e = int(edits[0])  # the same for all passages of one size
+                place = start[some] - e + np.arange(size + 4 * e + 1)[:, None]
+                inside = (place >= offsets[d]) & (place < offsets[d + 1])
+                region = np.where(inside, data[np.clip(place, 0, len(data) - 1)], np.int16(-1))
+                cost, end = align(known.data[known.begin[passage[some]] + np.arange(size)[:, None]].astype(np.int16), region)
+                end = np.minimum(end + start[some] - e, offsets[d + 1])
+                rows = np.stack((d, known.item[text[some]], np.maximum(end - size, offsets[d]), end, cost, passage[some]), 1)
+                found.append(rows[cost <= e])
+    return np.unique(np.concatenate(found), axis=0)[:, :5]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -153,10 +165,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
         def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in ta.batches(rows):
                 data, offsets = ta.text_bytes(batch.column(1))
-                found = matches(shared.value, data, offsets)
-                doc, *rest = (np.array(c, np.int64) for c in (zip(*found) if found else [[]] * 5))
-                rest[1], rest[2] = rest[1] - offsets[doc], rest[2] - offsets[doc]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *map(pa.array, rest)], ["key", "item", "start", "end", "edits"])
+                doc, number, start, end, edits = matches(shared.value, data, offsets).T.copy()
+                columns = (number, start - offsets[doc], end - offsets[doc], edits)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *map(pa.array, columns)], ["key", "item", "start", "end", "edits"])
 
         return chosen.mapInArrow(run, "key long, item long, start long, end long, edits long")
 

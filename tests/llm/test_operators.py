@@ -213,6 +213,16 @@ def test_contamination(spark, docs, nothing):
     assert decontaminate.contaminated(nothing, bench).count() == decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_start():
+    rng = random.Random(12)
+    item, size = prose(rng, 80), decontaminate.PASSAGE
+    known = decontaminate.index([(7, item)])
+    for a in range(len(item) - size + 1):
+        around = prose(rng, 30) + "#", "#" + prose(rng, 30)
+        found = decontaminate.matches(known, *ta.text_bytes(pa.array([prose(rng, 50), around[0] + item[a:a + size] + around[1]])))
+        assert {(doc, number) for doc, number, *_ in found.tolist()} == {(1, 7)}, a
+
+
 def test_segments_match_brute_force():
     rng = random.Random(4)
     for _ in range(200):
