@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents kept so far and the folder of tables. All but
-the last return the columns of ``documents``; the last adds the token ids.
+the last return the columns of ``documents`` and ``ROW``, a number that each row has for itself:
+documents may lack an id or share one. The last adds the token ids.
 """
 
 from __future__ import annotations
@@ -13,29 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import bpe, decontaminate, neardup, secrets, toxicity
-from loyalflow.session import shared_dir
+from loyalflow.session import cut_lineage, shared_dir
 
 SIMILARITY = 80  # percent of shared shingles from which two documents are near duplicates
 
+ROW = "_row"
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``, written if it is new, so that every later read sees the same numbers."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose toxicity stays under the limit; the labels name documents of the corpus."""
+    """Documents whose toxicity stays under the limit, numbered; the labels name documents of the corpus."""
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.REJECT_AT).select(docs.columns)
+    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.REJECT_AT).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Rows without an id stay."""
-    copies = neardup.near_duplicates(docs, percent=SIMILARITY).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    docs = numbered(docs)
+    groups = neardup.near_duplicates(docs, ROW, percent=SIMILARITY).select(ROW, "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    stay = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(first)[ROW].alias(ROW))
+    return docs.join(stay, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    leaks = decontaminate.contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    leaks = decontaminate.contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), ROW).select(ROW).distinct()
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

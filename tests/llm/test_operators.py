@@ -223,6 +223,18 @@ def test_excerpts_are_found_wherever_they_start():
         assert {(doc, number) for doc, number, *_ in found.tolist()} == {(1, 7)}, a
 
 
+def test_pipeline_drops_rows_without_an_id_of_their_own(spark, scratch):
+    rng = random.Random(21)
+    item, copied, other = prose(rng, 60), prose(rng, 200), prose(rng, 200)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, copied), (None, copied + " end"), (8, copied), (5, copied), (5, copied), (None, other), (None, other), (None, None), (None, "x " + item), (4, "y y " + item[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()]
+    assert sorted(kept, key=str) == sorted([(5, copied), (None, other), *rows[7:]], key=str)
+    clean = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()]
+    assert sorted(clean, key=str) == sorted([*rows[:8], rows[9]], key=str)
+
+
 def test_segments_match_brute_force():
     rng = random.Random(4)
     for _ in range(200):
