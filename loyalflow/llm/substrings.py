@@ -177,8 +177,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     twice = found.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("name")
     spans = found.join(twice, "name").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     classes = summary.groupBy("id").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
-    chosen = spans.join(classes, "id").select("key", "id", "spans")
-    texts = rows.join(chosen, ["key", "id"]).select("id", "text", "spans")
+    chosen = spans.join(classes, "id").select(F.col("key").alias("one"), F.col("id").alias("same"), "spans")
+    texts = rows.join(chosen, F.col("key").eqNullSafe(F.col("one")) & (F.col("id") == F.col("same"))).select("id", "text", "spans")
     blocks = _blocks(texts, f"{shared_dir(spark)}/repeats-{uuid4().hex}")
     count = F.aggregate(F.zip_with("last", "first", lambda b, a: b - a + 1), F.lit(0).cast("long"), lambda s, x: s + x)
     total = blocks.agg(F.sum(count).alias("n")).first()["n"] or 0

@@ -71,6 +71,13 @@ def test_repeated_substrings_match_brute_force(docs, nothing, corpus):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_shared_with_a_text_without_id(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 200)[:substrings.LENGTH]
+    docs = spark.createDataFrame([(None, "<" + passage + ">"), (1, "(" + passage + ")"), (None, prose(rng, 200))], "doc_id long, text string")
+    assert sorted(r["n_removed"] for r in substrings.remove_repeats(docs).collect()) == [0, len(passage), len(passage)]
+
+
 def test_front_coding_round_trip():
     names = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64) >> np.uint64(20))
     assert (substrings.decoded(substrings.front_coded(names)) == names).all()
