@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents kept so far and the folder of tables. All but
 the last return the columns of ``documents`` and ``ROW``, a number that each row has for itself:
-documents may lack an id or share one. The last adds the token ids.
+documents may lack an id or share one. The last adds the token ids and what they decode to.
 """
 
 from __future__ import annotations
@@ -57,8 +57,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of each document."""
-    return bpe.encode_decode(docs, decode=False)
+    """All documents with their token ids, the text these decode to, and ``exact``: whether it is the document's."""
+    coded = bpe.encode_decode(docs.drop(ROW), keep=True)
+    return coded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")))
 
 
 STAGES: list[tuple[str, Stage]] = [

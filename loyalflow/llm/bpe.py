@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from loyalflow.llm import textarrays as ta
 
@@ -316,27 +317,29 @@ def vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_decode(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None, decode: bool = True) -> DataFrame:
+def encode_decode(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None, decode: bool = True, keep: bool = False) -> DataFrame:
     """Token ids of each text and the text they decode to.
 
     Returns the key, ``ids`` (array of int) and, with ``decode``, ``decoded``; one row for each
     input row, in no fixed order. Null and empty texts have no ids and decode to "". Other
-    columns are left out. Repeated rows and keys are encoded each on their own.
+    columns are left out, unless ``keep`` is set: then all columns stay, the text too. Repeated
+    rows and keys are encoded each on their own.
     """
     shared = vocabulary(docs.sparkSession, path)
+    chosen = docs if keep else docs.select(F.col(key).alias(key), F.col(text).alias("text"))
+    at_text = chosen.columns.index(text) if keep else 1
+    fields = chosen.schema.fields if keep else chosen.schema.fields[:1]
+    schema = StructType([*fields, StructField("ids", ArrayType(IntegerType())), *[StructField("decoded", StringType())] * decode])
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
-        for batch in ta.batches(rows):
-            ids, at = bpe.encode(*ta.text_bytes(batch.column(1)))
-            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.view(np.int32)))]
+        for batch in ta.batches(rows, at_text):
+            ids, at = bpe.encode(*ta.text_bytes(batch.column(at_text)))
+            columns = [*batch.columns[:len(fields)], pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.view(np.int32)))]
             if decode:
                 columns.append(pa.array([bpe.decode(ids[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    names = [key, "ids"] + ["decoded"] * decode
-    schema = f"`{key}` {chosen.schema['key'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode
     return chosen.mapInArrow(run, schema)
 
 

@@ -134,6 +134,13 @@ def test_encode_keeps_odd_rows(docs, nothing, corpus):
     assert bpe.encode_decode(nothing).count() == 0
 
 
+def test_pipeline_keeps_documents_beside_their_tokens(spark, docs, corpus):
+    got = corpus_pipeline.encode(spark, corpus_pipeline.numbered(docs.withColumnRenamed("ids", "source")), "")
+    assert got.columns == ["doc_id", "text", "lang", "key", "label", "source", "ids", "decoded", "exact"]
+    rows = by_key(got)
+    assert all((rows[i]["text"], rows[i]["decoded"], rows[i]["exact"], rows[i]["source"]) == (t, t or "", True, "clash") for i, t in corpus)
+
+
 def test_token_files_round_trip(spark, docs, nothing, corpus, vocabulary_file, scratch):
     library = Tokenizer.from_file(vocabulary_file)
     tokenfile.write_tokens(docs, f"{scratch}/tokens")
