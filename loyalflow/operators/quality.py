@@ -31,11 +31,15 @@ def data_quality_report(purchases: DataFrame, members: DataFrame, promotions: Da
     # walk-in, null and repeated rows must not meet in one partition: spread those that match no member
     spread = F.xxhash64("transaction_id", "loaded_at").cast("string")
     p = purchases.withColumn("_spread", spread).join(first_join, skew_safe_key("customer_id", "_spread") == F.col("_m"), "left")
+    # the walk-in card may have a profile too: its date is looked up once, not joined to a tenth of all purchases
+    walk_in = members.where(F.col("customer_id") == WALK_IN_CARD).agg(F.count("*").alias("profiles"), F.min("join_date").alias("joined")).first()
+    known = F.col("_m").isNotNull() | ((F.col("customer_id") == WALK_IN_CARD) & F.lit(walk_in["profiles"] > 0))
+    joined = F.when(F.col("customer_id") == WALK_IN_CARD, F.lit(walk_in["joined"]).cast("date")).otherwise(F.col("_mj"))
     p = with_day_stage(p, "transaction_date", day_stage, out="_stage")
     tx = p.agg(
         (F.count("*") - F.count_distinct("transaction_id")).alias("dup_transaction"),
         F.count_if(F.col("customer_id").isNotNull() & (F.col("customer_id") != WALK_IN_CARD) & F.col("_m").isNull()).alias("orphan_purchase"),
-        F.count_if(F.col("_m").isNotNull() & _flag(F.col("transaction_date") < F.col("_mj"))).alias("before_join"),
+        F.count_if(known & _flag(F.col("transaction_date") < joined)).alias("before_join"),
         F.count_if(_flag(~F.col("order_value").between(F.lit(25).cast("decimal(12,2)"), F.lit(600).cast("decimal(12,2)")))).alias("order_value_range"),
         F.count_if(_flag(F.col("items_ordered") < 1)).alias("items_range"),
         F.count_if(_flag((F.col("day_of_week") != day_name("transaction_date")) | (F.col("is_weekend") != is_weekend("transaction_date")))).alias("calendar_mismatch"),

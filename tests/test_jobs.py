@@ -66,7 +66,7 @@ def test_cleaning_keeps_the_latest_payload_and_flags_rows(spark):
 
 
 def test_quality_counts_nulls_and_limits(spark):
-    members = rows_of(spark, "loyalty_members", [{"customer_id": "C1", "join_date": D(2024, 1, 10)}, {"customer_id": "C2"}])
+    members = rows_of(spark, "loyalty_members", [{"customer_id": "C1", "join_date": D(2024, 1, 10)}, {"customer_id": "C2"}, {"customer_id": "C00000", "join_date": D(2024, 1, 11)}])
     promos = rows_of(spark, "promotions", [{"promo_id": "P001", "promo_type": " discount", "discount_pct": 100, "start_date": D(2024, 1, 1), "end_date": D(2024, 1, 2)}])
     base = {"transaction_date": D(2024, 1, 10), "order_value": Decimal("600.00"), "items_ordered": 1, "day_of_week": "Wednesday", "is_weekend": False, "loadshedding_stage": 0}
     feed = rows_of(spark, "purchases", [
@@ -79,7 +79,7 @@ def test_quality_counts_nulls_and_limits(spark):
     stage = spark.createDataFrame([(D(2024, 1, 10), 0)], "day date, stage int")
     got = {r.invariant: r.violations for r in quality.data_quality_report(feed, members, promos, red, stage).collect()}
     assert {k: v for k, v in got.items() if v} == {
-        "dup_transaction": 1, "orphan_purchase": 1, "before_join": 1, "order_value_range": 1, "items_range": 1, "calendar_mismatch": 1,
+        "dup_transaction": 1, "orphan_purchase": 1, "before_join": 2, "order_value_range": 1, "items_range": 1, "calendar_mismatch": 1,
         "orphan_redemption_customer": 1, "orphan_redemption_promo": 1, "redemption_window": 1}
 
 
