@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import textarrays as ta
-from loyalflow.llm.components import components
+from loyalflow.llm.components import components, merged
 from loyalflow.session import cut_lineage
 
 WORDS = 5  # in a shingle
@@ -139,10 +139,10 @@ def alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The rows of ``pairs`` whose documents a and b have similar enough full sets."""
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
-    both = pairs.join(left, "a").join(right, "b")
-    return both.where(alike(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)).select("a", "b")
+    both = merged(merged(pairs, left, "a"), right, "b")
+    return both.where(alike(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)).select(pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -150,48 +150,52 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     Returns the key, ``n_shingles``, ``component_id`` (the smallest key that the document is linked
     with directly or through others) and ``kept`` (whether that is its own), one row for each
-    input row. Documents without words are linked with nothing. Rows without a key are left
-    out; rows that repeat a key are one document if their texts are alike, and each keep their row.
+    input row. Documents without words are linked with nothing. Rows without a key can't be named, so they
+    are linked with nothing either: they are kept, without a component. Rows that repeat a key are one
+    document if their texts are alike, and each keep their row.
     """
-    rows = cut_lineage(describe(docs.where(F.col(key).isNotNull()), key, text, percent))
-    classes = cut_lineage(rows.where("n > 0").groupBy("d1", "d2").agg(F.min("doc").alias("class"), F.min("n").alias("n"), F.min_by("buckets", "doc").alias("buckets")))
+    rows = cut_lineage(describe(docs, key, text, percent))
+    classes = cut_lineage(rows.where("n > 0 and doc is not null").groupBy("d1", "d2").agg(F.min("doc").alias("class"), F.min("n").alias("n"), F.min_by("buckets", "doc").alias("buckets")))
     member = classes.select(F.explode("buckets").alias("bucket"), "class", "n")
     crowded = member.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    member = cut_lineage(member.join(crowded, "bucket"))
+    member = cut_lineage(merged(member, crowded, "bucket"))
     central = member.groupBy("class").agg(F.sum("crowd").alias("weight"))
-    member = cut_lineage(member.join(central, "class"))
+    member = cut_lineage(merged(member, central, "class"))
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = cut_lineage(shingle_sets(texts.join(central.select(F.col("class").alias("doc")), "doc")).dropDuplicates(["doc"]))
+    sets = cut_lineage(shingle_sets(merged(texts, central.select(F.col("class").alias("doc")), "doc")).dropDuplicates(["doc"]))
 
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     hubs = member.groupBy("bucket").agg(F.max(F.struct("weight", "class", "n")).alias("hub"))
-    stars = (member.join(hubs, "bucket").where((F.col("class") != F.col("hub.class")) & near(F.col("n"), F.col("hub.n")))
+    stars = (merged(member, hubs, "bucket").where((F.col("class") != F.col("hub.class")) & near(F.col("n"), F.col("hub.n")))
              .select(F.col("hub.class").alias("a"), F.col("class").alias("b")).distinct())
     links = cut_lineage(confirmed(stars, sets, percent))
 
     grouped = components(links)
-    member = member.join(grouped, member["class"] == grouped["node"], "left").select("bucket", "class", "n", F.coalesce("component", "class").alias("part"))
+    member = merged(member, grouped, member["class"] == grouped["node"], "left").select("bucket", "class", "n", F.coalesce("component", "class").alias("part"))
     mixed = member.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    open_ = cut_lineage(member.join(mixed, "bucket"))
+    open_ = cut_lineage(merged(member, mixed, "bucket"))
     # A shingle that no other open class has can't be shared, which rules out most pairs beforehand.
-    own = (sets.join(open_.select(F.col("class").alias("doc")).distinct(), "doc").select("doc", F.explode("shingles").alias("shingle"))
+    own = (merged(sets, open_.select(F.col("class").alias("doc")).distinct(), "doc").select("doc", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.min("doc").alias("class"), F.count("*").alias("times")).where("times = 1").groupBy("class").agg(F.count("*").alias("own")))
-    open_ = cut_lineage(open_.join(own, "class", "left").select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
+    open_ = cut_lineage(merged(open_, own, "class", "left").select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
     every = open_.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))
-    open_ = open_.join(every, "class").select("bucket", "class", "n", "part", "common", "buckets")
+    open_ = merged(open_, every, "class").select("bucket", "class", "n", "part", "common", "buckets")
     other = open_.toDF("bucket", "b", "m", "rest", "shared", "others")
     first = F.array_min(F.array_intersect("buckets", "others"))  # a pair comes up in one of its buckets only
-    pairs = (open_.withColumnRenamed("class", "a").join(other, "bucket")
+    pairs = (merged(open_.withColumnRenamed("class", "a"), other, "bucket")
              .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))
-                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"), percent) & (F.col("bucket") == first)).select("a", "b"))
+                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"), percent) & (F.col("bucket") == first)).select("a", "b", "part", "rest"))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = cut_lineage(confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets, percent))
-
-    final = components(links.union(more)) if not more.isEmpty() else grouped
-    named = classes.join(final, classes["class"] == final["node"], "left").select("d1", "d2", F.coalesce("component", "class").alias("component"))
-    return (rows.join(named, ["d1", "d2"], "left")
-            .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce(F.when(F.col("n") > 0, F.col("component")), "doc").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+    more = cut_lineage(confirmed(merged(pairs, tested, ["a", "b"], "left_anti"), sets, percent).select(F.col("part").alias("a"), F.col("rest").alias("b")))
+
+    # Only the components that these links join are left to be contracted.
+    joined = components(more).toDF("part", "whole")
+    named = merged(classes, grouped, classes["class"] == grouped["node"], "left").select("d1", "d2", F.coalesce("component", "class").alias("part"))
+    named = merged(named, joined, "part", "left").select("d1", "d2", F.coalesce("whole", "part").alias("component"))
+    linked = F.when(F.col("doc").isNotNull() & (F.col("n") > 0), F.col("component"))
+    return (merged(rows, named, ["d1", "d2"], "left")
+            .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce(linked, "doc").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
