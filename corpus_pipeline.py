@@ -3,6 +3,7 @@
 Each stage takes the session, the documents kept so far and the folder of tables. All but
 the last return the columns of ``documents`` and ``ROW``, a number that each row has for itself:
 documents may lack an id or share one. The last adds the token ids and what they decode to.
+Documents may have any other columns: they go through untouched, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import bpe, decontaminate, neardup, secrets, toxicity
@@ -18,7 +19,7 @@ from loyalflow.session import cut_lineage, shared_dir
 
 SIMILARITY = 80  # percent of shared shingles from which two documents are near duplicates
 
-ROW = "_row"
+ROW = "_corpus_pipeline_row"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -28,10 +29,20 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns in one, where their names can't meet those that an operator adds."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def unpacked(columns: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity stays under the limit, numbered; the labels name documents of the corpus."""
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.REJECT_AT).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+    clean = toxicity.score(packed(docs), model).where(F.col("toxicity") < toxicity.REJECT_AT)
+    return clean.select(*unpacked(docs.columns)).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -57,9 +68,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents with their token ids, the text these decode to, and ``exact``: whether it is the document's."""
-    coded = bpe.encode_decode(docs.drop(ROW), keep=True)
-    return coded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")))
+    """All documents with their token ``ids``, the text these ``decoded`` to, and ``exact``: whether it is the document's.
+
+    A name that the documents use themselves gets underscores at its end.
+    """
+    docs = docs.drop(ROW)
+    free = lambda name: free(f"{name}_") if name in docs.columns else name
+    coded = bpe.encode_decode(packed(docs), keep=True).withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")))
+    return coded.select(*unpacked(docs.columns), *[F.col(c).alias(free(c)) for c in ("ids", "decoded", "exact")])
 
 
 STAGES: list[tuple[str, Stage]] = [
