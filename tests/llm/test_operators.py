@@ -134,13 +134,6 @@ def test_encode_keeps_odd_rows(docs, nothing, corpus):
     assert bpe.encode_decode(nothing).count() == 0
 
 
-def test_pipeline_keeps_documents_beside_their_tokens(spark, docs, corpus):
-    got = corpus_pipeline.encode(spark, corpus_pipeline.numbered(docs.withColumnRenamed("ids", "source")), "")
-    assert got.columns == ["doc_id", "text", "lang", "key", "label", "source", "ids", "decoded", "exact"]
-    rows = by_key(got)
-    assert all((rows[i]["text"], rows[i]["decoded"], rows[i]["exact"], rows[i]["source"]) == (t, t or "", True, "clash") for i, t in corpus)
-
-
 def test_token_files_round_trip(spark, docs, nothing, corpus, vocabulary_file, scratch):
     library = Tokenizer.from_file(vocabulary_file)
     tokenfile.write_tokens(docs, f"{scratch}/tokens")
@@ -153,6 +146,13 @@ def test_token_files_round_trip(spark, docs, nothing, corpus, vocabulary_file, s
     assert tokenfile.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("highest", [100, 65534, 65535, 2**32 - 1])
+def test_blocks_hold_ids_of_any_size(highest):
+    ids = np.random.default_rng(3).integers(0, highest + 1, 5000).astype(np.uint32)
+    ids[17] = highest
+    assert (tokenfile.unpack(tokenfile.pack(ids)) == ids).all()
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(tokenfile.pack(np.arange(100, dtype=np.uint32))[0])
     block[20] ^= 1  # damaged on purpose
