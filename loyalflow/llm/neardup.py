@@ -8,8 +8,8 @@
 3. Groups of bins (bands) form bucket keys. In each bucket the most central class is the hub of
    a star: members are compared with the hub, not with each other.
 4. Links are confirmed on the full sets. Classes that a star leaves in different components of
-   one bucket are then compared directly, unless they have too many shingles of their own to
-   be similar to any other. So no link is lost.
+   one bucket are then compared directly, unless bounds show that they can't be similar: one has too
+   many shingles of its own, or their parity bits differ in too many places. So no link is lost.
 
 The number of bands and of bins in each follows from the similarity limit, so that two classes
 at the limit miss each other in all buckets with a chance of ``MISS`` at most.
@@ -33,6 +33,7 @@ WORDS = 5  # in a shingle
 PERCENT = 85  # least similarity if none is given: 100 * shared shingles >= PERCENT * all shingles of both
 BANDS = 44  # at most, unless single bins need more
 MISS = 4.2e-8
+PARITY_WORDS = 8  # of 64 bits each
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -124,14 +125,30 @@ def describe(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "doc long, n long, d1 long, d2 long, buckets array<long>")
 
 
+def parities(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bits of each text: each shingle flips one. Two texts that differ in d shingles so differ in d bits at most."""
+    n, size = len(offsets) - 1, PARITY_WORDS * 64
+    owner = np.repeat(np.arange(n), np.diff(offsets))
+    odd = np.bincount(owner * size + (ta.mix(sets) % np.uint64(size)).astype(np.int64), minlength=n * size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, PARITY_WORDS)
+
+
+def bits_apart(a: str, b: str) -> Column:
+    """Number of places where two texts' parity bits differ."""
+    return sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Shingle sets of (doc, text) rows."""
+    """Shingle sets and parity bits of (doc, text) rows."""
+    names = [f"w{i}" for i in range(PARITY_WORDS)]
+
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.batches(rows):
             sets, at = shingles(*ta.text_bytes(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(sets.view(np.int64)))], ["doc", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(sets.view(np.int64))),
+                pa.StructArray.from_arrays([pa.array(w) for w in parities(sets, at).T], names)], ["doc", "shingles", "bits"])
 
-    return docs.mapInArrow(run, "doc long, shingles array<long>")
+    return docs.mapInArrow(run, f"doc long, shingles array<long>, bits struct<{', '.join(f'{n}:bigint' for n in names)}>")
 
 
 def alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -140,7 +157,7 @@ def alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` whose documents a and b have similar enough full sets."""
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
+    left, right = (sets.select(F.col("doc").alias(key), F.col("shingles").alias(of)) for key, of in (("a", "x"), ("b", "y")))
     both = merged(merged(pairs, left, "a"), right, "b")
     return both.where(alike(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)).select(pairs.columns)
 
@@ -177,14 +194,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     # A shingle that no other open class has can't be shared, which rules out most pairs beforehand.
     own = (merged(sets, open_.select(F.col("class").alias("doc")).distinct(), "doc").select("doc", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.min("doc").alias("class"), F.count("*").alias("times")).where("times = 1").groupBy("class").agg(F.count("*").alias("own")))
-    open_ = cut_lineage(merged(open_, own, "class", "left").select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")))
+    bits = sets.select(F.col("doc").alias("class"), "bits")
+    open_ = cut_lineage(merged(merged(open_, own, "class", "left"), bits, "class")
+                        .select("bucket", "class", "n", "part", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"), "bits"))
     every = open_.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))
-    open_ = merged(open_, every, "class").select("bucket", "class", "n", "part", "common", "buckets")
-    other = open_.toDF("bucket", "b", "m", "rest", "shared", "others")
+    open_ = merged(open_, every, "class").select("bucket", "class", "n", "part", "common", "bits", "buckets")
+    other = open_.toDF("bucket", "b", "m", "rest", "shared", "marks", "others")
+    overlap = F.least("common", "shared", (F.col("n") + F.col("m") - bits_apart("bits", "marks")) / 2)  # at most
     first = F.array_min(F.array_intersect("buckets", "others"))  # a pair comes up in one of its buckets only
     pairs = (merged(open_.withColumnRenamed("class", "a"), other, "bucket")
              .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("rest")) & near(F.col("n"), F.col("m"))
-                    & alike(F.least("common", "shared"), F.col("n"), F.col("m"), percent) & (F.col("bucket") == first)).select("a", "b", "part", "rest"))
+                    & alike(overlap, F.col("n"), F.col("m"), percent) & (F.col("bucket") == first)).select("a", "b", "part", "rest"))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = cut_lineage(confirmed(merged(pairs, tested, ["a", "b"], "left_anti"), sets, percent).select(F.col("part").alias("a"), F.col("rest").alias("b")))
 

@@ -99,6 +99,15 @@ def test_near_duplicates_match_all_pairs(docs, nothing, corpus):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.integers(0, 400, n).astype(np.uint64)) for n in (0, 1, 50, 300, 300)]
+    bits = np.unpackbits(neardup.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).view(np.uint8), axis=1)
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert len(np.setxor1d(a, b)) * 0.5 <= (x != y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_follow_the_limit(spark):
     assert neardup.layout(85) == (44, 7)
     words = [f"w{i}" for i in range(104)]
