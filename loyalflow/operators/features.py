@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.scalars import is_weekend, safe_ratio
@@ -45,7 +45,7 @@ BEHAVIOUR_COLUMNS = ["customer_id", "avg_order_value", "avg_items", "weekend_sha
                      "app_share", "drivethru_share", "outage_share"]
 PROMO_COLUMNS = ["customer_id", "promos_eligible", "promos_redeemed", "redeem_ratio", "days_since_redemption"]
 
-_MEASURES = ["n", "val", "items", "wkd", "ins", "app", "drv", "outg", "pday", "new_elig", "new_red", "red_day"]
+_MEASURES = ["n", "val", "items", "wkd", "ins", "app", "drv", "outg", "pday", "new_elig", "new_red", "red_day", "since", "gap"]
 
 
 def _events(rows: DataFrame, **cols: Column) -> DataFrame:
@@ -58,10 +58,15 @@ def _events(rows: DataFrame, **cols: Column) -> DataFrame:
 def _typed(df: DataFrame) -> DataFrame:
     types = {"n": "long", "val": "decimal(22,2)", "items": "long", "wkd": "long", "ins": "long",
              "app": "long", "drv": "long", "outg": "long", "pday": "int", "new_elig": "long",
-             "new_red": "long", "red_day": "date"}
+             "new_red": "long", "red_day": "date", "since": "date", "gap": "int"}
     return df.select("customer_id", "day", "spine", *[F.col(m).cast(t).alias(m) for m, t in types.items()])
 
 
+def typed_events(rows: DataFrame) -> DataFrame:
+    """Events from rows with a member, a day and any of the measures."""
+    return _typed(_events(rows, **{m: F.col(m) for m in _MEASURES if m in rows.columns}))
+
+
 def purchase_events(member_rows: DataFrame, day_stage: DataFrame | None, max_day) -> DataFrame:
     """One event per (customer, purchase day) with counts and sums of that day's purchases."""
     r = member_rows.where(F.col("transaction_date") <= F.lit(max_day))
@@ -84,6 +89,28 @@ def purchase_events(member_rows: DataFrame, day_stage: DataFrame | None, max_day
                           pday=F.lit(1)))
 
 
+def purchase_gap(before: WindowSpec) -> Column:
+    """Days since the member's purchase day before this one, or the largest gap inside an event that sums up many days."""
+    last = F.max(F.when(F.col("pday") >= 1, F.col("day"))).over(before)
+    return F.when(F.col("pday") >= 1, F.greatest("gap", F.datediff(F.coalesce("since", "day"), last)))
+
+
+def sum_up(events: DataFrame, before_day) -> DataFrame:
+    """The events with all of a member's days before ``before_day`` summed up in one.
+
+    Features at later run dates stay the same if their frames of days begin on ``before_day`` or later.
+    Summing up again, with a later day, gives what summing up all events at once would.
+    """
+    old, limit = F.col("day") < F.lit(as_date(before_day)), F.lit(as_date(before_day))
+    order = Window.partitionBy("customer_id").orderBy(F.datediff("day", F.lit("1970-01-01").cast("date"))).rangeBetween(Window.unboundedPreceding, -1)
+    past = events.where(old).withColumn("gap", purchase_gap(order)).withColumn("since", F.coalesce("since", F.when(F.col("pday") >= 1, F.col("day"))))
+    # Purchase days and other events apart: the day of the sum must be that of the last purchase.
+    sums = ["n", "val", "items", "wkd", "ins", "app", "drv", "outg", "pday", "new_elig", "new_red"]
+    one = past.groupBy("customer_id", (F.coalesce("pday", F.lit(0)) >= 1).alias("_bought")).agg(
+        F.max("day").alias("day"), *[F.sum(m).alias(m) for m in sums], F.max("red_day").alias("red_day"), F.min("since").alias("since"), F.max("gap").alias("gap"))
+    return events.where(F.col("day") >= limit).unionByName(_typed(one.withColumn("spine", F.lit(False))))
+
+
 def eligibility_events(pairs: DataFrame, max_day) -> DataFrame:
     """One event per (customer, day) counting promos that first became usable for the member that day."""
     first = (
@@ -123,38 +150,32 @@ def population_spine(intervals: DataFrame, dates: Sequence) -> DataFrame:
     )
 
 
-def score_1_to_5(df: DataFrame, value: str, worse_is_larger: bool, out: str, part: str = "as_of") -> DataFrame:
-    """1 + (5 * members strictly worse) div n, per ``part``; ties share a score.
+def score_bounds(df: DataFrame, measures: dict[str, Column], part: str = "as_of") -> DataFrame:
+    """Per ``part``, the lowest value of each measure that reaches the scores 2 to 5, as an array per measure.
 
-    Works on the value histogram (one row per distinct value per run date),
-    whose running totals give "strictly worse" counts; the histogram is
-    bounded by the value range, not by the member count.
+    A score is 1 + (5 * members with a lower value) div n, so it only rises with the value and four
+    bounds hold all of it. One histogram of all measures gives them: it has a row for each distinct value,
+    however many members there are.
     """
-    hist = df.groupBy(part, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
-    order = F.col("_v").desc() if worse_is_larger else F.col("_v").asc()
-    w = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    wn = Window.partitionBy(part)
-    hist = hist.select(
-        part, "_v",
-        F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_worse"),
-        F.sum("_c").over(wn).alias("_n"),
-    )
-    scored = hist.select(
-        F.col(part).alias("_p"), "_v",
-        (F.lit(1) + F.expr("(5 * _worse) div _n")).cast("int").alias(out),
-    )
-    cond = (F.col(part) == F.col("_p")) & (F.col(value) == F.col("_v"))
-    return df.join(scored, cond, "left").drop("_p", "_v")
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("long").alias("value")) for m, v in measures.items()])
+    hist = df.select(part, F.explode(values).alias("v")).groupBy(part, "v.measure", "v.value").agg(F.count("*").alias("members"))
+    whole = Window.partitionBy(part, "measure")
+    lower = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    scored = hist.select(part, "measure", "value", F.coalesce(F.sum("members").over(lower), F.lit(0)).alias("lower"), F.sum("members").over(whole).alias("n"))
+    scored = scored.withColumn("score", F.expr("1 + (5 * lower) div n"))
+    reach = lambda m, k: F.min(F.when((F.col("measure") == m) & (F.col("score") >= k), F.col("value")))
+    return scored.groupBy(part).agg(*[F.array(*[reach(m, k) for k in range(2, 6)]).alias(m) for m in measures])
 
 
 def feature_frame(
-    member_rows: DataFrame,
+    member_rows: DataFrame | None,
     intervals: DataFrame,
     dates: Sequence,
     day_stage: DataFrame | None = None,
     pairs: DataFrame | None = None,
     known_redemptions: DataFrame | None = None,
     scores: bool = True,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Feature rows (as_of, customer_id, ...) for every run date in ``dates``.
 
@@ -162,7 +183,8 @@ def feature_frame(
     order_value, items_ordered, channel).  ``intervals``: profile validity
     intervals.  ``day_stage``, ``pairs`` (promo eligibility) and
     ``known_redemptions`` (canonical, known promos) are optional; their
-    features are null when left out.
+    features are null when left out.  ``history`` holds stored purchase and
+    eligibility events in place of ``member_rows``, ``day_stage`` and ``pairs``.
     """
     ds = sorted({as_date(d) for d in dates})
     max_day = ds[-1]
@@ -171,7 +193,7 @@ def feature_frame(
         pop.select("customer_id", F.col("as_of").alias("day"), F.lit(True).alias("spine"),
                    *[F.lit(None).alias(m) for m in _MEASURES])
     )
-    ev = purchase_events(member_rows, day_stage, max_day)
+    ev = purchase_events(member_rows, day_stage, max_day) if history is None else history.where(F.col("day") <= F.lit(max_day))
     if pairs is not None:
         ev = ev.unionByName(eligibility_events(pairs, max_day))
     if known_redemptions is not None:
@@ -184,9 +206,9 @@ def feature_frame(
     last30 = base.rangeBetween(-29, 0)
     prev30 = base.rangeBetween(-59, -30)
     last90 = base.rangeBetween(-89, 0)
-    pday = F.when(F.col("pday") == 1, F.col("day"))
+    pday = F.when(F.col("pday") >= 1, F.col("day"))
 
-    s = stream.withColumn("_gap", F.when(F.col("pday") == 1, F.datediff("day", F.max(pday).over(before))))
+    s = stream.withColumn("_gap", purchase_gap(before))
     s = s.select(
         "customer_id", "day", "spine",
         F.sum("n").over(upto).alias("c_n"),
@@ -198,7 +220,7 @@ def feature_frame(
         F.sum("drv").over(upto).alias("c_drv"),
         F.sum("outg").over(upto).alias("c_out"),
         F.sum("pday").over(upto).alias("c_days"),
-        F.min(pday).over(upto).alias("first_day"),
+        F.min(F.coalesce("since", pday)).over(upto).alias("first_day"),
         F.max(pday).over(upto).alias("last_day"),
         F.max("_gap").over(upto).alias("max_gap"),
         F.sum("n").over(last30).alias("n30"),
@@ -218,7 +240,7 @@ def feature_frame(
                       F.datediff("last_day", "first_day").cast("double") / (F.col("c_days") - 1).cast("double"))
     p30 = F.coalesce("n30", F.lit(0)).cast("long")
     pprev = F.coalesce("nprev", F.lit(0)).cast("long")
-    has_promo = pairs is not None
+    has_promo = pairs is not None or history is not None
     has_red = known_redemptions is not None
     elig = F.coalesce("c_elig", F.lit(0)).cast("long") if has_promo else F.lit(None).cast("long")
     red = F.coalesce("c_red", F.lit(0)).cast("long") if has_red else F.lit(None).cast("long")
@@ -241,7 +263,7 @@ def feature_frame(
         safe_ratio("c_ins", "c_n").alias("instore_share"),
         safe_ratio("c_app", "c_n").alias("app_share"),
         safe_ratio("c_drv", "c_n").alias("drivethru_share"),
-        (safe_ratio("c_out", "c_n") if day_stage is not None else F.lit(None).cast("double")).alias("outage_share"),
+        (safe_ratio("c_out", "c_n") if day_stage is not None or history is not None else F.lit(None).cast("double")).alias("outage_share"),
         elig.alias("promos_eligible"),
         red.alias("promos_redeemed"),
         F.try_divide(red.cast("double"), F.when(elig != 0, elig).cast("double")).alias("redeem_ratio"),
@@ -254,12 +276,13 @@ def feature_frame(
 
 
 def add_rfm_scores(feats: DataFrame, part: str = "as_of") -> DataFrame:
-    """Attach r/f/m scores computed against each run date's whole population."""
-    f = feats.withColumn("_mfloor", F.floor("monetary"))
-    f = score_1_to_5(f, "recency_days", True, "r_score", part)
-    f = score_1_to_5(f, "frequency", False, "f_score", part)
-    f = score_1_to_5(f, "_mfloor", False, "m_score", part)
-    return f.drop("_mfloor")
+    """Attach r/f/m scores from 1 to 5, computed against each run date's whole population; ties share a score."""
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.floor("monetary")}
+    bounds = score_bounds(feats, measures, part).select(F.col(part).alias("_part"), *[F.col(m).alias(f"_{m}") for m in measures])
+    reached = lambda m, value: sum((F.coalesce((value >= F.col(f"_{m}")[i]).cast("int"), F.lit(0)) for i in range(4)), F.lit(1))
+    # One row a run date: the list of run dates bounds what is broadcast.
+    return (feats.join(F.broadcast(bounds), F.col(part) == F.col("_part"), "left")
+            .withColumns({m: reached(m, v).cast("int") for m, v in measures.items()}).drop("_part", *[f"_{m}" for m in measures]))
 
 
 def forward_silence(member_rows: DataFrame, spine: DataFrame, last_as_of, horizon: int = 30, data_end=None) -> DataFrame:

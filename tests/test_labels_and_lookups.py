@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from loyalflow.operators import enrich, labels, promos
 from loyalflow.operators.cleaning import promo_catalog_clean
-from loyalflow.operators.features import score_1_to_5
+from loyalflow.operators.features import add_rfm_scores
 
 
 def D(md, year=2024):
@@ -85,10 +85,14 @@ def test_promo_day_semi_join_and_eligibility(spark):
 
 def test_rfm_score_ties_share_a_score(spark):
     freqs = [0, 1, 1, 1, 2, 3, 5, 8, 8, 20]
-    df = spark.createDataFrame([(f"C{i}", v, dt.date(2024, 1, 1)) for i, v in enumerate(freqs)],
-                               "customer_id string, frequency long, as_of date")
-    got = {r.customer_id: r.f_score for r in score_1_to_5(df, "frequency", False, "f_score").collect()}
-    assert [got[f"C{i}"] for i in range(10)] == [1, 1, 1, 1, 3, 3, 4, 4, 4, 5]
+    days = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    rows = [(f"C{i}", days[0], v, 100 - v, v + (i % 2) / 2) for i, v in enumerate(freqs)]  # 8.00 and 8.50 are both 8 whole Rand
+    rows += [("alone", days[1], 7, 0, 0.0)]
+    df = spark.createDataFrame(rows, "customer_id string, as_of date, frequency long, recency_days int, monetary double")
+    df = df.withColumn("monetary", F.col("monetary").cast("decimal(14,2)"))
+    got = {r.customer_id: (r.r_score, r.f_score, r.m_score) for r in add_rfm_scores(df).collect()}
+    assert [got[f"C{i}"] for i in range(10)] == [(s, s, s) for s in (1, 1, 1, 1, 3, 3, 4, 4, 4, 5)]
+    assert got["alone"] == (1, 1, 1)
 
 
 def test_survival_curve_by_hand(spark):
