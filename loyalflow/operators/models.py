@@ -17,6 +17,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -100,6 +101,30 @@ def fit_logistic(train: DataFrame, reg: float = 0.01, max_iter: int = 100) -> Lo
     return lr.fit(train)
 
 
+def doubly_robust_effects(rows: DataFrame, unit: str = "customer_id", group: str = "promo_id", folds: int = 2) -> DataFrame:
+    """Add ``effect``, an estimate of what the treatment did to each prepared row.
+
+    ``rows`` have ``features``, a 0/1 ``label`` and ``treated``. Both outcomes of a row are predicted by models that never saw
+    its unit; the error of the one that was observed, weighted by the chance of its arm, corrects them. The mean effect
+    of any part of the rows is so right even where the models are not, as long as ``group`` was randomised.
+    """
+    chances = rows.groupBy(group).agg(F.avg(F.col("treated").cast("double")).alias("_chance")).where("_chance > 0 and _chance < 1")
+    rows = rows.join(F.broadcast(chances), group).withColumn("_fold", F.pmod(F.xxhash64(unit), F.lit(folds)))  # one row a campaign
+    arm, out = F.col("treated"), None
+    for k in range(folds):
+        learn, scored = rows.where(F.col("_fold") != k), rows.where(F.col("_fold") == k)
+        for name, part in (("_with", arm), ("_without", ~arm)):
+            scored = fit_logistic(learn.where(part)).transform(scored).withColumn(name, vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
+        out = scored if out is None else out.unionByName(scored)
+    miss = F.when(arm, (F.col("label") - F.col("_with")) / F.col("_chance")).otherwise((F.col("_without") - F.col("label")) / (1 - F.col("_chance")))
+    return out.withColumn("effect", F.col("_with") - F.col("_without") + miss).drop("_with", "_without", "_chance", "_fold")
+
+
+def fit_effect_model(rows: DataFrame, reg: float = 0.01) -> LinearRegressionModel:
+    """Model of ``effect`` by features; its ``transform`` adds the predicted ``uplift``."""
+    return LinearRegression(featuresCol="features", labelCol="effect", predictionCol="uplift", regParam=reg, elasticNetParam=0.0).fit(rows)
+
+
 def promo_columns(df: DataFrame) -> DataFrame:
     """Promo attributes as model features: type and channel indicators, percent and length."""
     out = df

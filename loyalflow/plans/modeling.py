@@ -228,7 +228,7 @@ class UpliftModel:
         learned = self.campaigns.where(F.col("promo_id").isin(train_ids)).orderBy("promo_id").collect()
         self.trained_on = [[r[c] or 0.0 for c in models.PROMO_FEATURES] for r in learned]
         rows = cut_lineage(self.tested(train_ids).withColumn("label", F.col("responded").cast("double")))
-        rows = models.prepare(rows, extra=models.PROMO_FEATURES)
+        self.rows = rows = models.prepare(rows, extra=models.PROMO_FEATURES)
         self.treated = models.fit_logistic(rows.where("treated"))
         self.control = models.fit_logistic(rows.where("not treated"))
 
@@ -332,6 +332,31 @@ def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count:
     return spark.read.parquet(f"{base}/test_metrics")
 
 
+def uplift_learner_comparison(spark: SparkSession, tables_dir: str, test_count: int = 3, target_share: float = 0.3,
+                              out_dir: str | None = None) -> DataFrame:
+    """Two ways to learn uplift, held against hold-out campaigns that neither has seen.
+
+    ``two_models`` subtracts the predictions of one model per arm; ``doubly_robust`` models the corrected effect of each
+    exposure. One row per campaign and learner: observed and predicted mean uplift, and the uplift observed among the
+    ``target_share`` of members whom the learner would pick. The doubly robust model is saved.
+    """
+    um, test_ids = _tested_uplift(spark, tables_dir, test_count)
+    robust = models.fit_effect_model(cut_lineage(models.doubly_robust_effects(um.rows)))
+    robust.write().overwrite().save(f"{out_dir or run_dir(spark, 'promo_models')}/uplift_doubly_robust")
+    scored = um.campaign_uplift(um.tested(test_ids)).withColumnRenamed("uplift", "two_models")
+    scored = robust.transform(scored).withColumnRenamed("uplift", "doubly_robust")
+    long = cut_lineage(scored.select("promo_id", "treated", "responded", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("learner"), F.col(name).alias("uplift")) for name in ("two_models", "doubly_robust")])).alias("s")).select("*", "s.*").drop("s"))
+    # The limit is exact, so both learners pick the same number of members but for ties.
+    limits = long.groupBy("promo_id", "learner").agg(F.percentile("uplift", 1 - target_share).alias("_limit"))
+    picked = F.col("uplift") >= F.col("_limit")
+    rate = lambda arm, among=F.lit(True): F.avg(F.when(arm & among, F.col("responded").cast("double")))
+    arm = F.col("treated")
+    return long.join(F.broadcast(limits), ["promo_id", "learner"]).groupBy("promo_id", "learner").agg(
+        F.count("*").alias("members"), (rate(arm) - rate(~arm)).alias("observed_uplift"), F.avg("uplift").alias("predicted_uplift"),
+        (rate(arm, picked) - rate(~arm, picked)).alias("targeted_uplift"))
+
+
 # --------------------------------------------------------------------------- weekly run
 
 def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None,
