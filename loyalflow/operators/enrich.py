@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import clamp_decimal, clamp_int, day_name, is_weekend
 from ..session import PROGRAMME_END, PROGRAMME_START, as_date, day_spine
-from .cleaning import in_interval, profile_intervals
+from .cleaning import in_interval
 
 
 def day_stage_lookup(periods: DataFrame, start=PROGRAMME_START, end=PROGRAMME_END) -> DataFrame:
@@ -59,14 +59,15 @@ def purchase_stage_enrich(cleaned: DataFrame, day_stage: DataFrame) -> DataFrame
     )
 
 
-def purchase_member_enrich(member_rows: DataFrame, members: DataFrame) -> DataFrame:
+def purchase_member_enrich(member_rows: DataFrame, intervals: DataFrame) -> DataFrame:
     """Member purchases with tier, join date and preferred channel in force on the purchase day.
 
     Equi-join on customer_id with a residual range test against the profile
     validity intervals: exactly one interval matches each purchase, and AQE
-    splits a hot member's partition if one card dominates.
+    splits a hot member's partition if one card dominates. From a member store
+    both sides are bucketed alike and join without a shuffle.
     """
-    iv = profile_intervals(members).select(
+    iv = intervals.select(
         F.col("customer_id").alias("_c"), "valid_from", "valid_to",
         F.col("loyalty_tier").alias("_tier"), F.col("join_date").alias("_join"),
         F.col("preferred_channel").alias("_pref"),

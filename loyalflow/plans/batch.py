@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.scalars import keyed_uniform
 from ..operators import cleaning, decisions, enrich, features, labels, profiling, promos, quality, sampling
 from ..session import PROGRAMME_END, PROGRAMME_START, as_date, run_dir
-from ..sources import files
+from ..sources import files, member_store
 from ..sources.schemas import SCHEMAS, TABLE_NAMES
 from ..sources.tables import read_table
 from .context import RunContext
@@ -143,7 +143,25 @@ def purchase_stage_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_member_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RunContext(spark, tables_dir)
-    return enrich.purchase_member_enrich(ctx.member_rows, ctx.tables.loyalty_members)
+    return enrich.purchase_member_enrich(ctx.member_rows, ctx.intervals)
+
+
+def member_store_build(spark: SparkSession, tables_dir: str, store: str | None = None, buckets: int = member_store.BUCKETS) -> DataFrame:
+    """Clean purchases and profiles of members once and store them in matching buckets.
+
+    ``member_store.use`` then makes the session's jobs read members from there. Returns per table the number of rows and
+    members, of buckets with rows, and the rows of the largest one.
+    """
+    ctx = RunContext(spark, tables_dir)
+    store = store or run_dir(spark, "member_store")
+    member_store.write(store, {"purchases": cleaning.member_purchases(cleaning.purchase_cleaning(ctx.tables.purchases, ctx.tables.loyalty_members, ctx.current)),
+                               "profiles": cleaning.profile_intervals(ctx.tables.loyalty_members)}, buckets)
+    counts = None
+    for name, rows in member_store.read(spark, store).items():
+        per = rows.groupBy("customer_id").agg(F.count("*").alias("n")).groupBy(F.pmod(F.hash("customer_id"), F.lit(buckets))).agg(F.sum("n").alias("n"), F.count("*").alias("members"))
+        one = per.agg(F.lit(name).alias("table_name"), F.sum("n").alias("rows"), F.sum("members").alias("members"), F.count("*").alias("buckets"), F.max("n").alias("largest_bucket"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
 
 
 def cohort_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +287,7 @@ def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spend_distribution_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RunContext(spark, tables_dir)
-    return profiling.spend_distribution(enrich.purchase_member_enrich(ctx.member_rows, ctx.tables.loyalty_members))
+    return profiling.spend_distribution(enrich.purchase_member_enrich(ctx.member_rows, ctx.intervals))
 
 
 def _labels(ctx: RunContext, as_of) -> tuple[DataFrame, DataFrame]:
@@ -346,7 +364,7 @@ def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RunContext(spark, tables_dir)
-    return profiling.monthly_active_members(enrich.purchase_member_enrich(ctx.member_rows, ctx.tables.loyalty_members))
+    return profiling.monthly_active_members(enrich.purchase_member_enrich(ctx.member_rows, ctx.intervals))
 
 
 def top_spenders_by_province(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, enrich, promos, quality
+from ..sources import member_store
 from ..sources.tables import Tables
 
 
@@ -24,9 +25,16 @@ class RunContext:
         """Current normalised profile per member."""
         return cleaning.member_current_profile(self.tables.loyalty_members)
 
+    @cached_property
+    def store(self) -> dict[str, DataFrame] | None:
+        """Cleaned tables of members in matching buckets, if the session uses a member store for these tables."""
+        return member_store.opened(self.spark, self.tables.tables_dir)
+
     @cached_property
     def intervals(self) -> DataFrame:
         """Profile validity intervals (profile in force on any day)."""
+        if self.store:
+            return self.store["profiles"]
         return cleaning.profile_intervals(self.tables.loyalty_members)
 
     @cached_property
@@ -36,6 +44,8 @@ class RunContext:
 
     @property
     def member_rows(self) -> DataFrame:
+        if self.store:
+            return self.store["purchases"]
         return cleaning.member_purchases(self.cleaned)
 
     @property
