@@ -206,3 +206,21 @@ def explain(rows: DataFrame, trees: list[treeshap.Tree], feature_names: list[str
             })
 
     return x.mapInPandas(run, schema)
+
+
+def mean_contributions(rows: DataFrame, trees: list[treeshap.Tree], feature_names: list[str]) -> DataFrame:
+    """Mean absolute SHAP value of each feature over prepared rows.
+
+    Each batch of rows adds up its values where they are computed, so what leaves a task
+    are a few numbers a batch, not one for each row and feature.
+    """
+    names = list(feature_names)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                phi, _, _ = treeshap.ensemble_shap(trees, np.vstack(pdf["x"].to_numpy()).astype(float))
+                yield pd.DataFrame({"feature": names, "total": np.abs(phi).sum(axis=0), "rows": len(pdf)})
+
+    sums = rows.select(vector_to_array("features").alias("x")).mapInPandas(run, "feature string, total double, rows long")
+    return sums.groupBy("feature").agg((F.sum("total") / F.sum("rows")).alias("mean_abs_shap"))

@@ -8,7 +8,9 @@ table, so the joins run on small, bounded tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import CHANNELS, WALK_IN_CARD, safe_ratio
@@ -334,6 +336,23 @@ def approx_order_value_quantiles(valid_rows: DataFrame, accuracy: int = 10000) -
     )
 
 
+SKETCH_SIZE = 400  # values kept a level; the rank of a quantile is within 1 % with 99 % confidence
+
+
+def order_value_sketches(enriched: DataFrame) -> DataFrame:
+    """One quantile sketch of basket values per day and tier, in cents. Sketches of any days can be merged later."""
+    cents = (F.col("order_value") * 100).cast("long")
+    return enriched.where("order_value is not null").groupBy(F.col("transaction_date").alias("day"), "loyalty_tier").agg(
+        F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("sketch"))
+
+
+def quantiles_of_days(sketches: DataFrame, group: Column, shares: Sequence[float] = (0.25, 0.5, 0.75, 0.95)) -> DataFrame:
+    """Basket-value quantiles per ``group`` of days and tier, from stored sketches alone."""
+    merged = sketches.groupBy(group, "loyalty_tier").agg(F.kll_merge_agg_bigint("sketch").alias("_s"))
+    at = lambda q: (F.kll_sketch_get_quantile_bigint("_s", F.lit(float(q))) / 100).alias(f"p{round(q * 100)}")
+    return merged.select(merged.columns[0], "loyalty_tier", F.kll_sketch_get_n_bigint("_s").alias("purchases"), *[at(q) for q in shares])
+
+
 def heavy_cards(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Cards holding at least ``min_share`` of all stored purchase rows.
 

@@ -404,6 +404,17 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return profiling.approx_order_value_quantiles(RunContext(spark, tables_dir).valid_rows)
 
 
+def spend_quantiles_by_month(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Basket-value quantiles per month and tier from a stored table of daily sketches.
+
+    The sketches are written once; ``profiling.quantiles_of_days`` answers any other range of days from them without the purchases.
+    """
+    ctx = RunContext(spark, tables_dir)
+    path = table_path or f"{run_dir(spark, 'order_value_sketches')}/daily"
+    sketches = files.write_parquet(profiling.order_value_sketches(enrich.purchase_member_enrich(ctx.member_rows, ctx.intervals)), path)
+    return profiling.quantiles_of_days(sketches, F.trunc("day", "month").alias("month"))
+
+
 def approx_heavy_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.heavy_cards(read_table(spark, tables_dir, "purchases"))
 

@@ -84,6 +84,10 @@ class ChurnRun:
         trees = models.load_trees(self.spark, self.model_path, self.model)
         return models.explain(self.scored(), trees, self.names)
 
+    def importance(self) -> DataFrame:
+        trees = models.load_trees(self.spark, self.model_path, self.model)
+        return models.mean_contributions(self.scored(), trees, self.names)
+
 
 def churn_model_training(spark: SparkSession, tables_dir: str, train_end=dt.date(2024, 10, 28),
                          data_end=PROGRAMME_END, out_dir: str | None = None) -> DataFrame:
@@ -155,15 +159,11 @@ def churn_explanations(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF
     return ChurnRun(spark, tables_dir, as_of, score_at=as_of, model_dir=model_dir).explanations()
 
 
-def feature_importance(shap: DataFrame) -> DataFrame:
-    """Mean absolute SHAP value per feature, ranked (one row per feature: a small table)."""
-    agg = shap.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("mean_abs_shap"))
-    w = Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc())
-    return agg.select("feature", "mean_abs_shap", F.row_number().over(w).cast("int").alias("rank"))
-
-
 def churn_feature_importance(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, model_dir: str | None = None) -> DataFrame:
-    return feature_importance(churn_explanations(spark, tables_dir, as_of, model_dir))
+    """Mean absolute SHAP value per feature of the churn model at ``as_of``, ranked."""
+    means = ChurnRun(spark, tables_dir, as_of, score_at=as_of, model_dir=model_dir).importance()
+    w = Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc())  # one row a feature
+    return means.select("feature", "mean_abs_shap", F.row_number().over(w).cast("int").alias("rank"))
 
 
 # --------------------------------------------------------------------------- promotions

@@ -1,3 +1,5 @@
+import hashlib
+
 from pyspark.sql import functions as F
 
 from loyalflow.operators import decisions, sampling
@@ -22,6 +24,17 @@ def test_exact_fraction_sample_count(spark):
     assert len(s1) == round(0.2 * 1337) and s1 == s2
 
 
+def test_smallest_draws_with_ties(spark):
+    keys = [f"C{i:05d}" for i in range(3000)]
+    u = lambda k: int(hashlib.md5(f"42|sample|{k}".encode()).hexdigest()[:8], 16)
+    order = sorted(keys + keys[:50] * 3, key=lambda k: (u(k), k))  # repeated rows have equal draws
+    df = spark.createDataFrame([(k,) for k in order[::-1]], "customer_id string").repartition(5)
+    for count in (0, 1, 2, 777, 3149, 3150, 9999):
+        got = [r[0] for r in sampling.smallest_draws(df, "customer_id", count, "sample").collect()]
+        assert sorted(got) == sorted(order[:count]), count
+    assert sampling.exact_fraction_sample(df.limit(0), "customer_id", 0.2).count() == 0
+
+
 def test_weighted_assign_shares(spark):
     df = spark.range(20000).select(F.col("id").cast("string").alias("customer_id"))
     arms = sampling.weighted_assign(df, ["customer_id"], [("treated", 0.8), ("control", 0.2)], "arm")

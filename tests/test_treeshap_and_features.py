@@ -56,6 +56,8 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, scratch):
         assert np.allclose(phi[k], _brute_shapley(trees, x[k], 3), atol=1e-9)
     mean_abs = np.abs(phi).mean(axis=0)
     assert mean_abs[0] > mean_abs[1] > mean_abs[2]
+    summed = {r["feature"]: r["mean_abs_shap"] for r in models.mean_contributions(df.limit(40), trees, ["x1", "x2", "x3"]).collect()}
+    assert np.allclose([summed[f] for f in ("x1", "x2", "x3")], mean_abs)
 
 
 def _chain(features):
