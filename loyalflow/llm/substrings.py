@@ -106,11 +106,11 @@ def _blocks(texts: DataFrame, path: str) -> DataFrame:
             _, offsets = ta.text_bytes(batch.column(1))
             spans = [(s["first"] + o, s["last"] + o) for found, o in zip(batch.column(2).to_pylist(), offsets.tolist()) for s in found]
             listed = [batch.column(0).to_pylist(), batch.column(1).to_pylist(), [a for a, _ in spans], [b for _, b in spans]]
-            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            kinds = [pa.binary(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([x], pa.list_(k)) for x, k in zip(listed, kinds))], ["block", "ids", "texts", "first", "last"])
             number += 1
 
-    texts.mapInArrow(run, "block long, ids array<long>, texts array<string>, first array<long>, last array<long>").write.parquet(path)
+    texts.mapInArrow(run, "block long, ids array<binary>, texts array<string>, first array<long>, last array<long>").write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
@@ -153,7 +153,7 @@ def repeated_spans(blocks: DataFrame, ranges: int) -> DataFrame:
     found = (blocks.mapInArrow(runs, "block long, range long, run binary").groupBy("range")
              .applyInPandas(merge, "block long, range long, bits binary")
              .groupBy("block").agg(F.collect_list(F.struct("range", "bits")).alias("found")))
-    return blocks.join(found, "block", "left").mapInArrow(cut, "id long, n_removed long, n_spans long, kept_sha256 string")
+    return blocks.join(found, "block", "left").mapInArrow(cut, "id binary, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,7 +164,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     all their text if it is long enough.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = rows.withColumn("id", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))  # 128 bits: no two texts of any corpus share them by chance
     summary = cut_lineage(rows.select("key", "id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +173,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             doc, first, last, name = anchors(*ta.text_bytes(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(first), pa.array(last), pa.array(name.view(np.int64))], ["id", "first", "last", "name"])
 
-    found = rows.select("id", "text").mapInArrow(run, "id long, first long, last long, name long")
+    found = rows.select("id", "text").mapInArrow(run, "id binary, first long, last long, name long")
     place = F.struct("id", "first")
-    twice = found.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("name")
+    # Written first, so that the join has two plain exchanges, which Spark can split where a name is frequent.
+    twice = cut_lineage(found.groupBy("name").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("name"))
     spans = found.join(twice, "name").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     classes = summary.groupBy("id").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     chosen = spans.join(classes, "id").select(F.col("key").alias("one"), F.col("id").alias("same"), "spans")
