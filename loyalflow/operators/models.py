@@ -85,7 +85,7 @@ def fit_churn_model(train: DataFrame, max_iter: int = 30, max_depth: int = 3, se
     return gbt.fit(train)
 
 
-def probability_of_one(scored: DataFrame, col: str = "probability") -> F.Column:
+def probability_of_one(scored: DataFrame | None, col: str = "probability") -> F.Column:
     return vector_to_array(F.col(col))[1]
 
 
@@ -151,22 +151,73 @@ def mean_probability(model: LogisticRegressionModel, campaigns: Sequence[Sequenc
     return total / len(campaigns)
 
 
+class UpliftModels:
+    """Chance to buy during a campaign with and without its offer, one model each, and the campaigns they learned from."""
+
+    def __init__(self, treated: LogisticRegressionModel, control: LogisticRegressionModel, campaigns: Sequence[Sequence[float]]):
+        self.treated, self.control = treated, control
+        self.campaigns = campaigns
+
+    @classmethod
+    def fit(cls, rows: DataFrame, campaigns: Sequence[Sequence[float]]) -> UpliftModels:
+        """Learn from prepared rows with a 0/1 ``label`` and ``treated``; ``campaigns`` holds their ``PROMO_FEATURES``."""
+        return cls(fit_logistic(rows.where("treated")), fit_logistic(rows.where("not treated")), campaigns)
+
+    def _uplift(self, rows: DataFrame, chance) -> DataFrame:
+        prepared = prepare(rows, extra=PROMO_FEATURES)
+        pt = self.treated.transform(prepared).select("*", chance(self.treated).alias("_pt")).drop("rawPrediction", "probability", "prediction")
+        return self.control.transform(pt).withColumn("uplift", F.col("_pt") - chance(self.control))
+
+    def campaign_uplift(self, rows: DataFrame) -> DataFrame:
+        """Uplift of members for the campaign whose features are in their row."""
+        return self._uplift(rows, lambda model: probability_of_one(None))
+
+    def member_uplift(self, rows: DataFrame) -> DataFrame:
+        """Mean uplift of members over the campaigns that the models learned from."""
+        plain = rows.select("*", *[F.lit(0.0).alias(c) for c in PROMO_FEATURES])
+        return self._uplift(plain, lambda model: mean_probability(model, self.campaigns))
+
+
 # --------------------------------------------------------------------------- saved models
 
+def _save_feature_list(spark, names: Sequence[str], path: str) -> None:
+    spark.createDataFrame([(list(names),)], "features array<string>").coalesce(1).write.mode("overwrite").json(f"{path}/feature_list")
+
+
+def _check_feature_list(spark, names: Sequence[str], path: str) -> None:
+    saved = spark.read.schema("features array<string>").json(f"{path}/feature_list").first()["features"]
+    if saved != list(names):
+        raise ValueError(f"the model in {path} expects other features: {sorted(set(saved) ^ set(names)) or 'another order'}")
+
+
 def save_churn_model(spark, model: GBTClassificationModel, names: Sequence[str], path: str) -> None:
     """Save a fitted model with the names of its features, in vector order."""
     model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(list(names),)], "features array<string>").coalesce(1).write.mode("overwrite").json(f"{path}/feature_list")
+    _save_feature_list(spark, names, path)
 
 
 def load_churn_model(spark, path: str, names: Sequence[str]) -> GBTClassificationModel:
     """Load a saved model; fail when it was fitted on other features than ``names``."""
-    saved = spark.read.schema("features array<string>").json(f"{path}/feature_list").first()["features"]
-    if saved != list(names):
-        raise ValueError(f"the model in {path} expects other features: {sorted(set(saved) ^ set(names)) or 'another order'}")
+    _check_feature_list(spark, names, path)
     return GBTClassificationModel.load(f"{path}/model")
 
 
+def save_uplift_models(spark, pair: UpliftModels, path: str) -> None:
+    """Save both models with their features' names and the campaigns they learned from."""
+    pair.treated.write().overwrite().save(f"{path}/treated")
+    pair.control.write().overwrite().save(f"{path}/control")
+    learned = spark.createDataFrame([([list(c) for c in pair.campaigns],)], "campaigns array<array<double>>")
+    learned.coalesce(1).write.mode("overwrite").json(f"{path}/campaigns")
+    _save_feature_list(spark, feature_columns(extra=PROMO_FEATURES), path)
+
+
+def load_uplift_models(spark, path: str) -> UpliftModels:
+    """Load both saved models; fail when one is missing or they were fitted on other features."""
+    _check_feature_list(spark, feature_columns(extra=PROMO_FEATURES), path)
+    campaigns = spark.read.schema("campaigns array<array<double>>").json(f"{path}/campaigns").first()["campaigns"]
+    return UpliftModels(LogisticRegressionModel.load(f"{path}/treated"), LogisticRegressionModel.load(f"{path}/control"), campaigns)
+
+
 # --------------------------------------------------------------------------- explanations
 
 def load_trees(spark, model_path: str, model: GBTClassificationModel) -> list[treeshap.Tree]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,16 +51,17 @@ def _active(feats: DataFrame) -> DataFrame:
 class ChurnRun:
     """Fit the churn model up to a cutoff, or take the one saved in ``model_dir``, and score members at run dates."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cutoff, score_at=None, extra_dates=(), model_dir: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, cutoff, score_at=None, extra_dates=(), model_dir: str | None = None,
+                 ctx: RunContext | None = None, feats: DataFrame | None = None):
         self.spark = spark
-        self.ctx = RunContext(spark, tables_dir)
+        self.ctx = ctx or RunContext(spark, tables_dir)
         self.cutoff = as_date(cutoff)
         self.train_dates = [] if model_dir else training_mondays(self.cutoff)
         self.score_at = as_date(score_at) if score_at else None
         dates = set(self.train_dates) | {as_date(d) for d in extra_dates}
         if self.score_at:
             dates.add(self.score_at)
-        self.feats = _feature_rows(self.ctx, sorted(dates))
+        self.feats = feats if feats is not None else _feature_rows(self.ctx, sorted(dates))
         self.names = models.feature_columns()
         self.model_dir = model_dir or self._fit()
         self.model_path = f"{self.model_dir}/model"
@@ -226,35 +228,15 @@ class UpliftModel:
         cat = ctx.catalog.select("promo_id", "promo_type", F.col("channel").alias("promo_channel"), "discount_pct", "days")
         self.campaigns = sized_broadcast(models.promo_columns(cat).select("promo_id", *[f"`{c}`" for c in models.PROMO_FEATURES]))
         learned = self.campaigns.where(F.col("promo_id").isin(train_ids)).orderBy("promo_id").collect()
-        self.trained_on = [[r[c] or 0.0 for c in models.PROMO_FEATURES] for r in learned]
         rows = cut_lineage(self.tested(train_ids).withColumn("label", F.col("responded").cast("double")))
         self.rows = rows = models.prepare(rows, extra=models.PROMO_FEATURES)
-        self.treated = models.fit_logistic(rows.where("treated"))
-        self.control = models.fit_logistic(rows.where("not treated"))
+        self.models = models.UpliftModels.fit(rows, [[r[c] or 0.0 for c in models.PROMO_FEATURES] for r in learned])
 
     def tested(self, promo_ids: list[str]) -> DataFrame:
         """Members in an arm of the campaigns, with their response and features the day before each began."""
         rows = self.resp.where(F.col("promo_id").isin(promo_ids)).join(self.feats.drop("exit_date"), ["customer_id", "as_of"])
         return rows.join(self.campaigns, "promo_id")
 
-    def _uplift(self, rows: DataFrame, chance) -> DataFrame:
-        prepared = models.prepare(rows, extra=models.PROMO_FEATURES)
-        pt = self.treated.transform(prepared).select("*", chance(self.treated).alias("_pt")).drop("rawPrediction", "probability", "prediction")
-        return self.control.transform(pt).withColumn("uplift", F.col("_pt") - chance(self.control))
-
-    def campaign_uplift(self, rows: DataFrame) -> DataFrame:
-        """Uplift of members for the campaign whose features are in their row."""
-        return self._uplift(rows, lambda model: models.probability_of_one(None))
-
-    def member_uplift(self, rows: DataFrame) -> DataFrame:
-        """Mean uplift of members over the campaigns that the model learned from."""
-        plain = rows.select("*", *[F.lit(0.0).alias(c) for c in models.PROMO_FEATURES])
-        return self._uplift(plain, lambda model: models.mean_probability(model, self.trained_on))
-
-    def save(self, base: str) -> None:
-        self.treated.write().overwrite().save(f"{base}/uplift_treated")
-        self.control.write().overwrite().save(f"{base}/uplift_control")
-
 
 def uplift_dates(ctx: RunContext, promo_ids: list[str]) -> list[dt.date]:
     """Feature dates of a set of campaigns: the day before each starts."""
@@ -275,7 +257,7 @@ def promo_uplift_scores(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_O
     train_ids = [p["promo_id"] for p in _holdout_promos(ctx) if p["end_date"] <= a]
     um = UpliftModel(spark, tables_dir, train_ids, extra_dates=[a], ctx=ctx)
     rows = _active(um.feats.where(F.col("as_of") == F.lit(a)))
-    return um.member_uplift(rows).select("customer_id", "uplift")
+    return um.models.member_uplift(rows).select("customer_id", "uplift")
 
 
 def _tested_uplift(spark: SparkSession, tables_dir: str, test_count: int) -> tuple[UpliftModel, list[str]]:
@@ -298,7 +280,7 @@ def _arm_rates() -> list:
 def uplift_targeting_curve(spark: SparkSession, tables_dir: str, test_count: int = 3, groups: int = 10) -> DataFrame:
     """Response per tenth of predicted uplift in hold-out campaigns the model never saw."""
     um, test_ids = _tested_uplift(spark, tables_dir, test_count)
-    scored = um.campaign_uplift(um.tested(test_ids)).select("promo_id", "customer_id", "treated", "responded", "uplift")
+    scored = um.models.campaign_uplift(um.tested(test_ids)).select("promo_id", "customer_id", "treated", "responded", "uplift")
     # number all rows by campaign and falling uplift; a campaign's first number gives the place within it
     ranked = sampling.sequential_ids(scored, ["promo_id", -F.col("uplift"), "customer_id"], out="_at")
     span = F.broadcast(ranked.groupBy("promo_id").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")))
@@ -320,12 +302,12 @@ def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count:
     um, test_ids = _tested_uplift(spark, tables_dir, test_count)
     resp = um.resp.where(F.col("promo_id").isin(test_ids))
     observed = resp.groupBy("promo_id").agg(*_arm_rates()).withColumn("observed_uplift", F.col("treated_rate") - F.col("control_rate"))
-    predicted = um.campaign_uplift(um.tested(test_ids)).groupBy("promo_id").agg(F.avg("uplift").alias("predicted_uplift"))
+    predicted = um.models.campaign_uplift(um.tested(test_ids)).groupBy("promo_id").agg(F.avg("uplift").alias("predicted_uplift"))
     out = observed.join(predicted, "promo_id", "left").select(
         "promo_id", F.col("treated").cast("long"), F.col("control").cast("long"), "treated_rate", "control_rate",
         "observed_uplift", "predicted_uplift")
     base = out_dir or run_dir(spark, "promo_models")
-    um.save(base)
+    models.save_uplift_models(spark, um.models, f"{base}/uplift")
     resp_model = ResponseModel(spark, tables_dir, dt.date(2024, 11, 28))
     resp_model.model.write().overwrite().save(f"{base}/response")
     out.write.mode("overwrite").parquet(f"{base}/test_metrics")
@@ -343,7 +325,7 @@ def uplift_learner_comparison(spark: SparkSession, tables_dir: str, test_count:
     um, test_ids = _tested_uplift(spark, tables_dir, test_count)
     robust = models.fit_effect_model(cut_lineage(models.doubly_robust_effects(um.rows)))
     robust.write().overwrite().save(f"{out_dir or run_dir(spark, 'promo_models')}/uplift_doubly_robust")
-    scored = um.campaign_uplift(um.tested(test_ids)).withColumnRenamed("uplift", "two_models")
+    scored = um.models.campaign_uplift(um.tested(test_ids)).withColumnRenamed("uplift", "two_models")
     scored = robust.transform(scored).withColumnRenamed("uplift", "doubly_robust")
     long = cut_lineage(scored.select("promo_id", "treated", "responded", F.explode(F.array(*[
         F.struct(F.lit(name).alias("learner"), F.col(name).alias("uplift")) for name in ("two_models", "doubly_robust")])).alias("s")).select("*", "s.*").drop("s"))
@@ -359,41 +341,60 @@ def uplift_learner_comparison(spark: SparkSession, tables_dir: str, test_count:
 
 # --------------------------------------------------------------------------- weekly run
 
+def decide(rows: DataFrame, churn: GBTClassificationModel, uplift: models.UpliftModels) -> DataFrame:
+    """Both scores, the action and the segment's brief of each (``as_of``, member) feature row; dates don't affect each other."""
+    risk = churn.transform(models.prepare(rows)).select(*rows.columns, models.probability_of_one(None).alias("churn_probability"))
+    scored = uplift.member_uplift(risk).select(
+        "as_of", "customer_id", "loyalty_tier", "recency_days", "monetary", "churn_probability",
+        decisions.sensitivity_from_uplift("uplift").alias("promo_sensitivity_score"))
+    return decisions.with_briefs(cut_lineage(scored.withColumn("recommended_action", decisions.recommended_action())), by=("as_of",))
+
+
 def weekly_scoring_run(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_OF, out_dir: str | None = None,
-                       model_dir: str | None = None) -> DataFrame:
+                       model_dir: str | None = None, uplift_dir: str | None = None) -> DataFrame:
     """Score every enrolled member, choose actions and briefs, and publish ``weekly_scores_<as_of>``.
 
-    The churn model is fitted up to ``as_of`` unless ``model_dir`` names a saved one, such as
-    ``<out_dir>/models/churn_<date>`` of an earlier run.
+    The models are fitted up to ``as_of`` unless ``model_dir`` and ``uplift_dir`` name saved ones, such as
+    ``<out_dir>/models/churn_<date>`` and ``<out_dir>/models/uplift_<date>`` of an earlier run.
     """
     a = as_date(as_of)
-    probe = RunContext(spark, tables_dir)
-    train_ids = [p["promo_id"] for p in _holdout_promos(probe) if p["end_date"] <= a]
+    ctx = RunContext(spark, tables_dir)
+    train_ids = [] if uplift_dir else [p["promo_id"] for p in _holdout_promos(ctx) if p["end_date"] <= a]
     # one feature pass serves both models: churn snapshots, uplift campaign dates and the run date
-    churn = ChurnRun(spark, tables_dir, a, score_at=a, extra_dates=uplift_dates(probe, train_ids), model_dir=model_dir)
-    ctx = churn.ctx
-    um = UpliftModel(spark, tables_dir, train_ids, ctx=ctx, feats=churn.feats)
-    scored = churn.scored()
-    up = um.member_uplift(_active(um.feats.where(F.col("as_of") == F.lit(a)))).select("customer_id", "uplift")
-    base = scored.select("customer_id", "loyalty_tier", "recency_days", "monetary",
-                         models.probability_of_one(None).alias("churn_probability"))
-    missing = F.raise_error(F.concat(F.lit("no uplift for member "), "customer_id")).cast("double")
-    s = base.join(up, "customer_id", "left").select(
-        "*", F.coalesce(decisions.sensitivity_from_uplift("uplift"), missing).alias("promo_sensitivity_score"))
-    s = s.withColumn("recommended_action", decisions.recommended_action())
-    s = cut_lineage(s)
-    segs = decisions.segment_profiles(
-        s.select("customer_id", "churn_probability", "promo_sensitivity_score", "recommended_action"),
-        s.select("customer_id", "loyalty_tier"), s.select("customer_id", "recency_days", "monetary"))
-    final = decisions.attach_briefs(
-        s.select("customer_id", "churn_probability", "promo_sensitivity_score", "recommended_action"),
-        s.select("customer_id", "loyalty_tier"), segs)
+    churn = ChurnRun(spark, tables_dir, a, score_at=a, extra_dates=uplift_dates(ctx, train_ids), model_dir=model_dir, ctx=ctx)
+    uplift = (models.load_uplift_models(spark, uplift_dir) if uplift_dir
+              else UpliftModel(spark, tables_dir, train_ids, ctx=ctx, feats=churn.feats).models)
     out = out_dir or run_dir(spark, "weekly_run")
-    publish_scores(final, out, a)
-    models.save_churn_model(spark, churn.model, churn.names, f"{out}/models/churn_{a.isoformat()}")
-    um.save(f"{out}/models")
-    pub = read_published(spark, out)
-    return pub.where(F.col("run_date") == F.lit(a)).drop("run_date")
+    publish_scores(decide(_active(churn.feats.where(F.col("as_of") == F.lit(a))), churn.model, uplift), out, a)
+    if not model_dir:
+        models.save_churn_model(spark, churn.model, churn.names, f"{out}/models/churn_{a.isoformat()}")
+    if not uplift_dir:
+        models.save_uplift_models(spark, uplift, f"{out}/models/uplift_{a.isoformat()}")
+    return read_published(spark, out).where(F.col("run_date") == F.lit(a)).drop("run_date")
+
+
+def weekly_catch_up_run(spark: SparkSession, tables_dir: str, train_end=dt.date(2024, 10, 28), run_dates=None,
+                        out_dir: str | None = None, model_dir: str | None = None, uplift_dir: str | None = None) -> DataFrame:
+    """Publish the weekly scores of every missed Monday with one churn model and one pair of uplift models.
+
+    Models that aren't given are fitted up to ``train_end``, saved under ``<out_dir>/models`` and loaded from there. The
+    features of all dates come from one pass. Only the folders of ``run_dates`` are written, so other weeks stay as they are.
+    """
+    dates = sorted({as_date(d) for d in (run_dates or weekly_mondays(first=dt.date(2024, 11, 4)))})
+    te, out = as_date(train_end), out_dir or run_dir(spark, "weekly_run")
+    ctx = RunContext(spark, tables_dir)
+    train_ids = [] if uplift_dir else [p["promo_id"] for p in _holdout_promos(ctx) if p["end_date"] <= te]
+    churn = ChurnRun(spark, tables_dir, te, extra_dates=[*dates, *uplift_dates(ctx, train_ids)], model_dir=model_dir, ctx=ctx)
+    if not model_dir:
+        models.save_churn_model(spark, churn.model, churn.names, f"{out}/models/churn_{te.isoformat()}")
+    if not uplift_dir:
+        uplift_dir = f"{out}/models/uplift_{te.isoformat()}"
+        models.save_uplift_models(spark, UpliftModel(spark, tables_dir, train_ids, ctx=ctx, feats=churn.feats).models, uplift_dir)
+    rows = _active(churn.feats.where(F.col("as_of").isin(dates)))
+    decided = cut_lineage(decide(rows, churn.model, models.load_uplift_models(spark, uplift_dir)))
+    for d in dates:
+        publish_scores(decided.where(F.col("as_of") == F.lit(d)), out, d)
+    return read_published(spark, out).where(F.col("run_date").isin(dates)).withColumnRenamed("run_date", "as_of")
 
 
 def rank_published(spark: SparkSession, out_dir: str, as_of) -> DataFrame:
