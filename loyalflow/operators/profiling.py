@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scalars import CHANNELS, WALK_IN_CARD, safe_ratio
+from ..functions.scalars import CHANNELS, WALK_IN_CARD, category_lookup, safe_ratio
 from ..session import PROGRAMME_END, PROGRAMME_START, as_date, day_spine, sized_broadcast
 from .cleaning import in_interval
 
@@ -396,3 +396,55 @@ def member_base_bridge(spine: DataFrame, first, last) -> DataFrame:
         side("new", closing=stays, joined=stays & ~was, moved_in=moved))).alias("r")).select("month", "r.*").where("opening + closing > 0")
     sums = rows.groupBy("month", "loyalty_tier").agg(*[F.sum(c).alias(c) for c in rows.columns[2:]])
     return sums.select("month", F.add_months("month", 1).alias("next_month"), "loyalty_tier", "opening", "joined", "exited", "moved_in", "moved_out", "closing")
+
+
+def net_spend(exposures: DataFrame, promotions: DataFrame, member_rows: DataFrame, after_days: int = 28, data_end=PROGRAMME_END) -> DataFrame:
+    """Members' mean spend during each hold-out campaign and in the ``after_days`` following it, per arm, and the net effect.
+
+    A campaign that only brings purchases forward raises the first and lowers the second.
+    """
+    camp = promotions.join(exposures.select("promo_id").distinct(), "promo_id", "left_semi").select("promo_id", "start_date", "end_date")
+    people = exposure_arms(exposures).join(sized_broadcast(camp), "promo_id")
+    spend = member_rows.groupBy(F.col("customer_id").alias("_c"), F.col("transaction_date").alias("day")).agg(F.sum("order_value").alias("value"))
+    bought = people.join(spend, (F.col("customer_id") == F.col("_c")) & F.col("day").between(F.col("start_date"), F.date_add("end_date", after_days)), "left")
+    part = lambda which: F.coalesce(F.sum(F.when(which, F.col("value"))), F.lit(0)).cast("double")
+    each = bought.groupBy("promo_id", "customer_id", "treated").agg(
+        part(F.col("day") <= F.col("end_date")).alias("during"), part(F.col("day") > F.col("end_date")).alias("after"))
+    aggs = []
+    for arm, chosen in (("treated", F.col("treated")), ("control", ~F.col("treated"))):
+        both = F.when(chosen, F.col("during") + F.col("after"))
+        aggs += [F.count_if(chosen).alias(f"n_{arm}"), F.var_samp(both).alias(f"var_{arm}"),
+                 *[F.avg(F.when(chosen, F.col(c))).alias(f"{arm}_{c}") for c in ("during", "after")]]
+    out = camp.join(each.groupBy("promo_id").agg(*aggs), "promo_id", "left")
+    known = F.date_add("end_date", after_days) <= F.lit(data_end)
+    effect = F.col("treated_during") + F.col("treated_after") - F.col("control_during") - F.col("control_after")
+    error = F.sqrt(F.try_divide("var_treated", "n_treated") + F.try_divide("var_control", "n_control"))
+    return out.select(
+        "promo_id", *[F.coalesce(f"n_{c}", F.lit(0)).cast("long").alias(c) for c in ("treated", "control")], "treated_during", "control_during",
+        *[F.when(known, c).alias(name) for name, c in (("treated_after", F.col("treated_after")), ("control_after", F.col("control_after")),
+                                                       ("net_effect", effect), ("standard_error", error))])
+
+
+EXPECTED_VISITS = {"Bronze": (2, 6), "Silver": (4, 10), "Gold": (8, 16)}  # visits a month that the programme expects of each tier
+
+
+def tier_visit_review(profile: DataFrame, member_rows: DataFrame, as_of, months: int = 3) -> DataFrame:
+    """Monthly visits of enrolled members over the last whole ``months``, against what their tier is expected to make.
+
+    ``profile`` holds members as they stood at ``as_of``. Months that began before a member joined don't count.
+    """
+    a = as_date(as_of)
+    after = F.trunc(F.date_add(F.lit(a), 1), "month")  # the first day after the last whole month
+    began = [F.add_months(after, -k) for k in range(1, months + 1)]
+    rows = member_rows.where((F.col("transaction_date") >= began[-1]) & (F.col("transaction_date") < after))
+    visits = rows.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month")).agg(F.count("*").alias("n"))
+    enrolled = profile.where((F.col("join_date") <= F.lit(a)) & (F.col("exit_date").isNull() | (F.col("exit_date") > F.lit(a))))
+    counted = enrolled.select("customer_id", "join_date", "loyalty_tier").join(visits, "customer_id", "left").groupBy(
+        "customer_id", "join_date", "loyalty_tier").agg(F.coalesce(F.sum(F.when(F.col("month") >= F.col("join_date"), F.col("n"))), F.lit(0)).alias("visits"))
+    whole = sum(((b >= F.col("join_date")).cast("int") for b in began), F.lit(0))
+    bound = lambda i: F.when(F.col("loyalty_tier").isNotNull(), category_lookup("loyalty_tier", {t: v[i] for t, v in EXPECTED_VISITS.items()}))
+    rated = counted.select("customer_id", "loyalty_tier", whole.alias("months"), "visits", safe_ratio("visits", whole).alias("visits_per_month"),
+                           bound(0).alias("expected_low"), bound(1).alias("expected_high"))
+    rate = F.col("visits_per_month")
+    return rated.withColumn("standing", F.when(rate < F.col("expected_low"), "below").when(rate > F.col("expected_high"), "above").when(
+        rate.isNotNull() & F.col("loyalty_tier").isNotNull(), "within"))

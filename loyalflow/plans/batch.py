@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import keyed_uniform
-from ..operators import cleaning, decisions, enrich, features, labels, profiling, promos, quality, sampling
+from ..operators import cleaning, decisions, enrich, features, labels, outlets, profiling, promos, quality, sampling
 from ..session import PROGRAMME_END, PROGRAMME_START, as_date, run_dir
 from ..sources import files, member_store
 from ..sources.schemas import SCHEMAS, TABLE_NAMES
@@ -528,6 +528,19 @@ def rolling_spend_28d(spark: SparkSession, tables_dir: str, days: int = 28) -> D
                      F.sum("v").over(w).cast("decimal(14,2)").alias("spend_28d"))
 
 
+def tier_visit_review(spark: SparkSession, tables_dir: str, as_of=PROGRAMME_END) -> DataFrame:
+    """Members' monthly visits against what their tier is expected to make, to find those due for another tier."""
+    ctx = RunContext(spark, tables_dir)
+    return profiling.tier_visit_review(ctx.profile_at(as_of), ctx.member_rows, as_of)
+
+
+def outlet_outage_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases each outlet loses per channel on days when its own power fails."""
+    ctx = RunContext(spark, tables_dir)
+    t = ctx.tables
+    return outlets.outage_losses(t.outlets, t.outlet_outages, ctx.valid_rows, t.purchase_outlets)
+
+
 # --------------------------------------------------------------------------- actions with stand-in scores
 
 def standin_scores(current: DataFrame, as_of=None, run_key: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw loyalty tables.
+"""Declared schemas of the six raw loyalty tables, and of the outlets' own tables.
 
 Timestamps carry no zone in the feed, so they are ``TIMESTAMP_NTZ``.
 """
@@ -6,7 +6,7 @@ Timestamps carry no zone in the feed, so they are ``TIMESTAMP_NTZ``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, StringType, StructField,
+    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -49,3 +49,11 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+OUTLET_SCHEMAS: dict[str, StructType] = {
+    "outlets": _s(("outlet_id", LongType()), ("province", StringType()), ("opened_on", DateType()), ("closed_on", DateType())),
+    "outlet_outages": _s(
+        ("outage_id", LongType()), ("outlet_id", LongType()), ("start_at", TimestampNTZType()), ("end_at", TimestampNTZType()),
+    ),
+    "purchase_outlets": _s(("transaction_id", StringType()), ("outlet_id", LongType())),
+}

@@ -12,7 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from .schemas import SCHEMAS
+from .schemas import OUTLET_SCHEMAS, SCHEMAS
+
+DECLARED = SCHEMAS | OUTLET_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +43,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, verify: bool = F
     no data scan) and a mismatch raises ``SchemaMismatch``.
     """
     path = table_path(tables_dir, name)
-    declared = SCHEMAS[name]
+    declared = DECLARED[name]
     if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
@@ -57,7 +59,7 @@ class Tables:
     _cache: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name, self.verify)
