@@ -45,6 +45,8 @@ BEHAVIOUR_COLUMNS = ["customer_id", "avg_order_value", "avg_items", "weekend_sha
                      "app_share", "drivethru_share", "outage_share"]
 PROMO_COLUMNS = ["customer_id", "promos_eligible", "promos_redeemed", "redeem_ratio", "days_since_redemption"]
 
+PROFILE_COLUMNS = ["join_date", "exit_date", "loyalty_tier", "preferred_channel", "province"]  # carried by spine rows
+
 _MEASURES = ["n", "val", "items", "wkd", "ins", "app", "drv", "outg", "pday", "new_elig", "new_red", "red_day", "since", "gap"]
 
 
@@ -136,18 +138,13 @@ def redemption_events(known_redemptions: DataFrame, max_day) -> DataFrame:
 def population_spine(intervals: DataFrame, dates: Sequence) -> DataFrame:
     """(as_of, customer) rows for members whose profile at as_of has join_date on or before as_of.
 
-    Dates are a driver-side parameter list, exploded per member (no cross
-    join); the profile in force is found by an equi-join on customer_id with
-    a range test on the validity interval.
+    Each profile gives a row for every date on which it is in force. A member's intervals don't
+    overlap, so nothing is joined and the (members x dates) rows are never held in one place.
     """
-    ds = sorted({as_date(d) for d in dates})
-    custs = intervals.select("customer_id").distinct()
-    spine = custs.select("customer_id", F.explode(F.array(*[F.lit(d) for d in ds])).alias("as_of"))
-    iv = intervals.withColumnRenamed("customer_id", "_c")
-    j = spine.join(iv, (F.col("customer_id") == F.col("_c")) & in_interval(F.col("as_of"), F.col("valid_from"), F.col("valid_to")))
-    return j.where(F.col("join_date") <= F.col("as_of")).select(
-        "as_of", "customer_id", "join_date", "exit_date", "loyalty_tier", "preferred_channel", "province"
-    )
+    ds = F.array(*[F.lit(d) for d in sorted({as_date(d) for d in dates})])
+    known = lambda d: in_interval(d, F.col("valid_from"), F.col("valid_to")) & (F.col("join_date") <= d)
+    return intervals.where(F.col("customer_id").isNotNull()).select(
+        F.explode(F.filter(ds, known)).alias("as_of"), "customer_id", *PROFILE_COLUMNS)
 
 
 def score_bounds(df: DataFrame, measures: dict[str, Column], part: str = "as_of") -> DataFrame:

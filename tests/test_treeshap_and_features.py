@@ -121,3 +121,15 @@ def test_feature_values_and_tier_in_force(spark):
     assert f[(dt.date(2024, 3, 2), "C1")].loyalty_tier == "Gold"
     c2 = f[(dt.date(2024, 2, 29), "C2")]
     assert (c2.loyalty_tier, c2.preferred_channel, c2.mean_gap_days, c2.max_gap_days) == ("Silver", "In-store", None, None)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_members_of_many_dates_are_found_without_a_join(spark):
+    iv = profile_intervals(_members(spark))
+    spine = features.population_spine(iv, [dt.date(2024, 1, 15), dt.date(2024, 2, 29), dt.date(2024, 3, 2)])
+    assert "Join" not in _plan(spine)
+    assert sorted((r.as_of.isoformat(), r.customer_id, r.loyalty_tier) for r in spine.collect()) == [
+        ("2024-01-15", "C1", "Bronze"), ("2024-02-29", "C1", "Bronze"), ("2024-02-29", "C2", "Silver"), ("2024-03-02", "C1", "Gold"), ("2024-03-02", "C2", "Silver")]
