@@ -133,3 +133,8 @@ def test_members_of_many_dates_are_found_without_a_join(spark):
     assert "Join" not in _plan(spine)
     assert sorted((r.as_of.isoformat(), r.customer_id, r.loyalty_tier) for r in spine.collect()) == [
         ("2024-01-15", "C1", "Bronze"), ("2024-02-29", "C1", "Bronze"), ("2024-02-29", "C2", "Silver"), ("2024-03-02", "C1", "Gold"), ("2024-03-02", "C2", "Silver")]
+
+
+def test_features_of_many_dates_carry_profiles_along(spark):
+    frame = features.feature_frame(_purchases(spark), profile_intervals(_members(spark)), [dt.date(2024, 2, 29), dt.date(2024, 3, 2)], scores=False)
+    assert "Join" not in _plan(frame)
