@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loyalflow.operators import cleaning, decisions, features, labels, models, profiling, quality
 from loyalflow.plans import batch, modeling
+from loyalflow.plans.context import MEMBER_COLUMNS, RunContext
 from loyalflow.plans.context import RunContext
 from loyalflow.functions.scalars import discounted_value
 from loyalflow.sources import csv_tables, files
@@ -148,3 +149,14 @@ def test_priority_list_ranks_published_scores(spark, scratch):
     assert [(r["rank"], r.customer_id) for r in got] == list(enumerate(["C3", "C2", "C1", "C4", "C5"], 1))
     with pytest.raises(ValueError):
         modeling.rank_published(spark, scratch, "2024-12-23")
+
+
+def test_kept_member_purchases_are_not_cleaned_again(spark, scratch):
+    write_csv_files(spark, scratch)
+    csv_tables.load_csv_tables(spark, scratch, f"{scratch}/typed")
+    csv_tables.programme_tables(spark, f"{scratch}/typed", f"{scratch}/tables")
+    ctx = RunContext(spark, f"{scratch}/tables")
+    usual = ctx.member_rows.select(MEMBER_COLUMNS).collect()
+    ctx.keep_member_rows()
+    assert usual and sorted(ctx.member_rows.collect()) == sorted(usual)
+    assert not any("purchases.parquet" in f for f in ctx.member_rows.inputFiles())
