@@ -284,3 +284,8 @@ def test_held_out_accuracy(spark, data_root):
     assert right(toxicity.document_toxicity(spark, tables), "toxic") > 0.97
     named = langid.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
     assert named.where("held_out").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
+
+
+def test_all_bits_of_an_id_are_predicted():
+    ids = np.tile(np.array([40001, 50003], np.uint32), tokenfile.BLOCK)
+    assert sum(map(len, tokenfile.pack(ids))) < len(ids)  # less than 8 bits for ids of 16
