@@ -36,35 +36,23 @@ def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGR
     cd = customer_days(member_rows, as_of).join(population.select("customer_id"), "customer_id", "left_semi")
     cd = cd.withColumn("month", F.trunc("day", "month"))
 
-    # earliest pair of adjacent busy months; the later month qualifies
-    months = cd.groupBy("customer_id", "month").agg(F.sum("n").alias("mn"))
-    wm = Window.partitionBy("customer_id").orderBy("month")
-    months = months.withColumn("prev_month", F.lag("month").over(wm)).withColumn("prev_n", F.lag("mn").over(wm))
-    qual_month = (
-        months.where(
-            (F.col("mn") >= min_per_month) & (F.col("prev_n") >= min_per_month)
-            & (F.col("prev_month") == F.add_months("month", -1))
-        )
-        .groupBy("customer_id").agg(F.min("month").alias("qmonth"))
-    )
-
-    # per day: purchases so far in its month, next purchase day, silence after it
-    wd = Window.partitionBy("customer_id").orderBy("day")
-    wmonth = Window.partitionBy("customer_id", "month").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    days = (
-        cd.withColumn("month_cum", F.sum("n").over(wmonth))
-        .withColumn("next_day", F.lead("day").over(wd))
-        .withColumn(
-            "silence",
-            F.when(F.col("next_day").isNull(), F.datediff(a, "day")).otherwise(F.datediff("next_day", "day") - 1),
-        )
-    )
-    j = days.join(qual_month, "customer_id")
-    qualified = (
-        j.where((F.col("month") == F.col("qmonth")) & (F.col("month_cum") >= min_per_month))
-        .groupBy("customer_id").agg(F.min("day").alias("qualified_date"))
+    # All windows share one order of a member's days, so they are shuffled and sorted once.
+    days = Window.partitionBy("customer_id").orderBy("month", "day")
+    in_month = Window.partitionBy("customer_id", "month").orderBy("day")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    cd = (
+        cd.withColumn("month_cum", F.sum("n").over(in_month.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("month_n", F.sum("n").over(in_month.rowsBetween(*whole)))
+        .withColumns({"prev_month": F.lag("month").over(days), "prev_n": F.lag("month_n").over(days), "next_day": F.lead("day").over(days)})
     )
-    return days.join(qualified, "customer_id").select("customer_id", "day", "qualified_date", "silence")
+    # earliest pair of adjacent busy months, found on the later one's first day; that month qualifies
+    busy = (F.col("month_n") >= min_per_month) & (F.col("prev_n") >= min_per_month) & (F.col("prev_month") == F.add_months("month", -1))
+    cd = cd.withColumn("qmonth", F.min(F.when(busy, F.col("month"))).over(days.rowsBetween(*whole)))
+    reached = (F.col("month") == F.col("qmonth")) & (F.col("month_cum") >= min_per_month)
+    silence = F.when(F.col("next_day").isNull(), F.datediff(a, "day")).otherwise(F.datediff("next_day", "day") - 1)
+    return cd.select(
+        "customer_id", "day", F.min(F.when(reached, F.col("day"))).over(days.rowsBetween(*whole)).alias("qualified_date"), silence.alias("silence"),
+    ).where(F.col("qualified_date").isNotNull())
 
 
 def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END,

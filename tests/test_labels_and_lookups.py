@@ -104,3 +104,9 @@ def test_survival_curve_by_hand(spark):
            for r in labels.churn_survival_curve(lab, D("01-16")).orderBy("duration_days").collect()]
     # durations: a,b -> 10 (events), c -> 15 (censored), d -> 20 (event)
     assert got == [(10, 4, 2, 0.5), (20, 1, 1, 0.0)]
+
+
+def test_silences_need_no_join_but_with_the_population(spark):
+    purchases = spark.createDataFrame([("C1", D("04-01"))], "customer_id string, transaction_date date")
+    quiet = labels.purchase_silences(purchases.select("customer_id").distinct(), purchases, D("06-30"))
+    assert quiet._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
