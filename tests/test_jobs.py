@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from loyalflow.operators import cleaning, decisions, features, labels, models, profiling, quality
 from loyalflow.plans import batch, modeling
 from loyalflow.plans.context import MEMBER_COLUMNS, RunContext
-from loyalflow.plans.context import RunContext
 from loyalflow.functions.scalars import discounted_value
 from loyalflow.sources import csv_tables, files
 from loyalflow.sources.schemas import SCHEMAS
@@ -160,3 +159,17 @@ def test_kept_member_purchases_are_not_cleaned_again(spark, scratch):
     ctx.keep_member_rows()
     assert usual and sorted(ctx.member_rows.collect()) == sorted(usual)
     assert not any("purchases.parquet" in f for f in ctx.member_rows.inputFiles())
+
+
+def test_backtest_finds_features_of_all_replays_in_one_pass(spark, scratch, monkeypatch):
+    write_csv_files(spark, scratch)
+    csv_tables.load_csv_tables(spark, scratch, f"{scratch}/typed")
+    csv_tables.programme_tables(spark, f"{scratch}/typed", f"{scratch}/tables")
+    campaigns = [{"promo_id": f"P{m}", "start_date": D(2024, m, 10), "end_date": D(2024, m, 12)} for m in (6, 7, 8)]
+    passes, runs = [], []
+    scores = spark.createDataFrame([("C1", "monitor")], "customer_id string, recommended_action string")
+    monkeypatch.setattr(modeling, "_holdout_promos", lambda ctx: campaigns)
+    monkeypatch.setattr(modeling, "_feature_rows", lambda ctx, dates: passes.append(dates))
+    monkeypatch.setattr(modeling, "weekly_scoring_run", lambda spark, tables, day, **shared: runs.append(day) or scores)
+    assert modeling.weekly_action_backtest(spark, f"{scratch}/tables").count() == 3 * len(decisions.ACTIONS)
+    assert len(passes) == 1 and len(runs) == 3 and set(runs) <= set(passes[0])
