@@ -53,14 +53,19 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def describe(df: DataFrame, name: str) -> DataFrame:
-    """Rows, nulls, distinct values and extremes (as text) of each column."""
-    stats = df.agg(F.count("*").alias("_rows"), *[f(c).alias(f"{k}_{c}") for c in df.columns for k, f in (
-        ("n", F.count), ("d", F.count_distinct), ("lo", F.min), ("hi", F.max))])
-    return stats.select(F.explode(F.array(*[F.struct(
-        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col(f"n_{c}")).alias("nulls"), F.col(f"d_{c}").alias("distinct_values"),
-        F.col(f"lo_{c}").cast("string").alias("min_value"), F.col(f"hi_{c}").cast("string").alias("max_value"),
-    ) for c in df.columns])).alias("r")).select("r.*")
+    """Rows, nulls, distinct values and extremes (as text) of each column.
+
+    Each column is counted by value on its own. Distinct counts of all columns in one aggregation would copy every row
+    once for each of them.
+    """
+    def column(c: str) -> DataFrame:
+        value, rows = F.col("value"), F.coalesce(F.sum("n"), F.lit(0))
+        return df.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n")).agg(
+            rows.alias("rows"), F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"), F.count("value").alias("distinct_values"),
+            F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, [column(c) for c in df.columns])
 
 
 def load_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

@@ -99,6 +99,15 @@ def write_csv_files(spark, folder):
     return tables
 
 
+def test_column_report_counts_each_column_without_copying_rows(spark):
+    rows = spark.createDataFrame([("a", 2, None), ("b", 2, None), (None, 1, None)], "k string, n int, x date")
+    report = csv_tables.describe(rows, "t")
+    assert [tuple(r) for r in sorted(report.collect(), key=lambda r: r.column_name)] == [
+        ("t", "k", 3, 1, 2, "a", "b"), ("t", "n", 3, 0, 2, "1", "2"), ("t", "x", 3, 3, 0, None, None)]
+    assert csv_tables.describe(rows.where("n > 9"), "t").select("rows", "nulls", "distinct_values").distinct().collect() == [(0, 0, 0)]
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_run_from_csv_files(spark, scratch):
     tables = write_csv_files(spark, scratch)
     report = {(r.table_name, r.column_name): r for r in csv_tables.load_csv_tables(spark, scratch, f"{scratch}/typed").collect()}
