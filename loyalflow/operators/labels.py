@@ -25,15 +25,22 @@ def customer_days(member_rows: DataFrame, as_of=None) -> DataFrame:
     return r.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(F.count("*").alias("n"))
 
 
-def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END, min_per_month: int = 2) -> DataFrame:
+def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END, min_per_month: int = 2, since: str | None = None) -> DataFrame:
     """Days without a purchase after each purchase day of qualified members.
 
+    ``since`` may name a column of ``population``: purchases before that day don't count (null: all do).
+
     A member qualifies with the ``min_per_month``-th purchase of the later of two adjacent
     calendar months that have so many purchases each.  Output: customer_id, day,
     qualified_date, silence (up to ``as_of`` after the last purchase).
     """
     a = F.lit(as_date(as_of))
-    cd = customer_days(member_rows, as_of).join(population.select("customer_id"), "customer_id", "left_semi")
+    cd = customer_days(member_rows, as_of)
+    if since is None:
+        cd = cd.join(population.select("customer_id"), "customer_id", "left_semi")
+    else:
+        first = population.select("customer_id", F.col(since).alias("_since"))
+        cd = cd.join(first, "customer_id").where("_since is null or day >= _since").drop("_since")
     cd = cd.withColumn("month", F.trunc("day", "month"))
 
     # All windows share one order of a member's days, so they are shuffled and sorted once.
