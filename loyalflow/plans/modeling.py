@@ -176,18 +176,23 @@ def _valid_promos(ctx: RunContext) -> list:
     return ctx.catalog.where("is_valid").select("promo_id", "start_date", "end_date").collect()
 
 
+def response_dates(promos: list, as_of) -> list[dt.date]:
+    """Feature dates of the response model: the day before each promo that ended by ``as_of`` starts, and ``as_of``."""
+    a = as_date(as_of)
+    return sorted({p["start_date"] - dt.timedelta(days=1) for p in promos if p["end_date"] <= a} | {a})
+
+
 class ResponseModel:
     """Propensity to redeem an eligible promo, from promos that ended by ``as_of``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of, ctx: RunContext | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of, ctx: RunContext | None = None, feats: DataFrame | None = None):
         self.ctx = ctx = ctx or RunContext(spark, tables_dir)
         ctx.keep_member_rows()
         self.as_of = a = as_date(as_of)
         promos = _valid_promos(ctx)
         self.train_promos = [p for p in promos if p["end_date"] <= a]
         self.upcoming = [p for p in promos if p["start_date"] > a]
-        dates = {p["start_date"] - dt.timedelta(days=1) for p in self.train_promos} | {a}
-        self.feats = _feature_rows(ctx, sorted(dates))
+        self.feats = feats if feats is not None else _feature_rows(ctx, response_dates(promos, a))
         cat = ctx.catalog.select("promo_id", "promo_type", F.col("channel").alias("promo_channel"), "discount_pct",
                                  "days", "start_date")
         elig = ctx.pairs.select("customer_id", "promo_id").distinct().join(
@@ -224,8 +229,9 @@ class UpliftModel:
         ctx.keep_member_rows()
         t = ctx.tables
         self.arms = profiling.exposure_arms(t.promo_exposures)
-        self.resp = profiling.arm_responses(self.arms, ctx.member_rows, t.promotions).withColumn(
-            "as_of", F.date_sub("start_date", 1))
+        # Learning, testing and observed rates each read the responses.
+        self.resp = stored(profiling.arm_responses(self.arms, ctx.member_rows, t.promotions).withColumn(
+            "as_of", F.date_sub("start_date", 1)))
         dates = set(uplift_dates(ctx, train_ids)) | {as_date(d) for d in extra_dates}
         self.feats = feats if feats is not None else _feature_rows(ctx, sorted(dates))
         cat = ctx.catalog.select("promo_id", "promo_type", F.col("channel").alias("promo_channel"), "discount_pct", "days")
@@ -263,14 +269,14 @@ def promo_uplift_scores(spark: SparkSession, tables_dir: str, as_of=SCORING_AS_O
     return um.models.member_uplift(rows).select("customer_id", "uplift")
 
 
-def _tested_uplift(spark: SparkSession, tables_dir: str, test_count: int) -> tuple[UpliftModel, list[str]]:
+def _tested_uplift(spark: SparkSession, tables_dir: str, test_count: int, ctx: RunContext | None = None, extra_dates=()) -> tuple[UpliftModel, list[str]]:
     """Uplift learned from hold-out campaigns that ended before the latest ``test_count`` began, and those campaigns."""
-    ctx = RunContext(spark, tables_dir)
+    ctx = ctx or RunContext(spark, tables_dir)
     hp = _holdout_promos(ctx)
     test = hp[-test_count:]
     first_test = min(p["start_date"] for p in test)
     train_ids = [p["promo_id"] for p in hp[:-test_count] if p["end_date"] < first_test]
-    return UpliftModel(spark, tables_dir, train_ids, extra_dates=[p["start_date"] - dt.timedelta(days=1) for p in test],
+    return UpliftModel(spark, tables_dir, train_ids, extra_dates=[*(p["start_date"] - dt.timedelta(days=1) for p in test), *extra_dates],
                        ctx=ctx), [p["promo_id"] for p in test]
 
 
@@ -301,8 +307,12 @@ def uplift_targeting_curve(spark: SparkSession, tables_dir: str, test_count: int
 
 def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count: int = 3,
                                out_dir: str | None = None) -> DataFrame:
-    """Fit uplift on earlier hold-out campaigns and check it on the latest ``test_count`` of them."""
-    um, test_ids = _tested_uplift(spark, tables_dir, test_count)
+    """Fit uplift on earlier hold-out campaigns and check it on the latest ``test_count`` of them.
+
+    The response model is fitted too; one feature pass serves both.
+    """
+    ctx, response_at = RunContext(spark, tables_dir), dt.date(2024, 11, 28)
+    um, test_ids = _tested_uplift(spark, tables_dir, test_count, ctx, response_dates(_valid_promos(ctx), response_at))
     resp = um.resp.where(F.col("promo_id").isin(test_ids))
     observed = resp.groupBy("promo_id").agg(*_arm_rates()).withColumn("observed_uplift", F.col("treated_rate") - F.col("control_rate"))
     predicted = um.models.campaign_uplift(um.tested(test_ids)).groupBy("promo_id").agg(F.avg("uplift").alias("predicted_uplift"))
@@ -311,7 +321,7 @@ def promo_sensitivity_training(spark: SparkSession, tables_dir: str, test_count:
         "observed_uplift", "predicted_uplift")
     base = out_dir or run_dir(spark, "promo_models")
     models.save_uplift_models(spark, um.models, f"{base}/uplift")
-    resp_model = ResponseModel(spark, tables_dir, dt.date(2024, 11, 28), um.ctx)
+    resp_model = ResponseModel(spark, tables_dir, response_at, ctx, um.feats)
     resp_model.model.write().overwrite().save(f"{base}/response")
     out.write.mode("overwrite").parquet(f"{base}/test_metrics")
     return spark.read.parquet(f"{base}/test_metrics")

@@ -1,10 +1,15 @@
 """Uplift learners on made-up campaigns whose true effect is known."""
 
+import datetime as dt
+from decimal import Decimal
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from loyalflow.operators import models
+from loyalflow.plans import modeling
+from loyalflow.sources.schemas import SCHEMAS
 
 
 def campaigns(spark, n=30000):
@@ -37,3 +42,24 @@ def test_campaigns_with_one_arm_teach_nothing(spark):
     rows = campaigns(spark, 2000)
     alone = rows.limit(50).withColumn("promo_id", F.lit("P9")).withColumn("treated", F.lit(True))
     assert models.doubly_robust_effects(rows.unionByName(alone)).where("promo_id = 'P9'").count() == 0
+
+
+def test_one_feature_pass_serves_uplift_and_response_models(spark, scratch, monkeypatch):
+    # made up: 24 members buy once a month, two thirds of them while a campaign runs
+    day, at, members = dt.date, dt.datetime(2024, 1, 1), range(1, 25)
+    promos = {"P001": 3, "P002": 5, "P003": 7}
+    tables = {
+        "loyalty_members": [(f"C{i:05}", day(2024, 1, 1), "Gauteng", "36-50", "Male", "Gold", "App", None, at) for i in members],
+        "purchases": [(f"T{i}-{m}", f"C{i:05}", day(2024, m, 10 + i % 3), Decimal(50 + i), 1, "App", "Monday", False, 0, dt.datetime(2024, m, 20)) for i in members for m in range(1, 10)],
+        "promotions": [(p, p, "Discount", 10, day(2024, m, 10), day(2024, m, 11), "All") for p, m in promos.items()],
+        "promo_redemptions": [(f"R{i}{p}", f"C{i:05}", p, day(2024, m, 10), Decimal(40)) for i in members if i % 6 == 0 for p, m in promos.items()],
+        "promo_exposures": [(f"C{i:05}", p, i % 2 == 1, at) for i in members for p in promos],
+        "power_cut_periods": [(1, day(2024, 1, 1), day(2024, 2, 1), 4)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    passes, find = [], modeling._feature_rows
+    monkeypatch.setattr(modeling, "_feature_rows", lambda ctx, dates: passes.append(dates) or find(ctx, dates))
+    got = modeling.promo_sensitivity_training(spark, scratch, test_count=1).collect()
+    assert [(r.promo_id, r.treated, r.control, r.treated_rate, r.control_rate) for r in got] == [("P003", 12, 12, 8 / 12, 8 / 12)]
+    assert passes == [[day(2024, m, 9) for m in promos.values()] + [day(2024, 11, 28)]]
