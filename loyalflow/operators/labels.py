@@ -25,8 +25,8 @@ def customer_days(member_rows: DataFrame, as_of=None) -> DataFrame:
     return r.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(F.count("*").alias("n"))
 
 
-def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_END, min_per_month: int = 2, since: str | None = None) -> DataFrame:
-    """Days without a purchase after each purchase day of qualified members.
+def purchase_silences(population: DataFrame | None, member_rows: DataFrame, as_of=PROGRAMME_END, min_per_month: int = 2, since: str | None = None) -> DataFrame:
+    """Days without a purchase after each purchase day of qualified members of ``population`` (null: all who bought).
 
     ``since`` may name a column of ``population``: purchases before that day don't count (null: all do).
 
@@ -35,10 +35,13 @@ def purchase_silences(population: DataFrame, member_rows: DataFrame, as_of=PROGR
     qualified_date, silence (up to ``as_of`` after the last purchase).
     """
     a = F.lit(as_date(as_of))
-    cd = customer_days(member_rows, as_of)
-    if since is None:
+    # Split by member once, for the days and all windows. The number of parts is given, as days compress so well that
+    # Spark would otherwise merge parts until a task needs gigabytes.
+    parts = int(member_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cd = customer_days(member_rows.select("customer_id", "transaction_date").repartition(parts, "customer_id"), as_of)
+    if population is not None and since is None:
         cd = cd.join(population.select("customer_id"), "customer_id", "left_semi")
-    else:
+    elif population is not None:
         first = population.select("customer_id", F.col(since).alias("_since"))
         cd = cd.join(first, "customer_id").where("_since is null or day >= _since").drop("_since")
     cd = cd.withColumn("month", F.trunc("day", "month"))
@@ -71,7 +74,7 @@ def churn_label(population: DataFrame, member_rows: DataFrame, as_of=PROGRAMME_E
     qualified_date, churned, churn_date, currently_lapsed.
     """
     status = (
-        purchase_silences(population, member_rows, as_of, min_per_month)
+        purchase_silences(None, member_rows, as_of, min_per_month)
         .groupBy("customer_id", "qualified_date")
         .agg(
             F.min(F.when((F.col("day") >= F.col("qualified_date")) & (F.col("silence") >= silence_days), F.col("day")))
@@ -99,7 +102,7 @@ def churn_history(spine: DataFrame, member_rows: DataFrame, last_day, silence_da
     """
     day = F.col("day")
     spans = (
-        purchase_silences(spine.select("customer_id").distinct(), member_rows, last_day)
+        purchase_silences(None, member_rows, last_day)
         .groupBy("customer_id", "qualified_date")
         .agg(F.collect_list(F.when((day >= F.col("qualified_date")) & (F.col("silence") >= silence_days), F.struct(
             F.date_add("day", silence_days).alias("since"), F.expr("date_add(day, silence)").alias("until")))).alias("spans"))

@@ -110,3 +110,10 @@ def test_silences_need_no_join_but_with_the_population(spark):
     purchases = spark.createDataFrame([("C1", D("04-01"))], "customer_id string, transaction_date date")
     quiet = labels.purchase_silences(purchases.select("customer_id").distinct(), purchases, D("06-30"))
     assert quiet._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_silences_are_found_in_as_many_parts_as_the_session_asks_for(spark):
+    purchases = spark.createDataFrame([(c, D(d)) for c, ds in CHURN_CASES.items() for d in ds], "customer_id string, transaction_date date")
+    pop = spark.createDataFrame([(c,) for c in CHURN_CASES], "customer_id string")
+    # merged parts would be few here, and very large where members are many
+    assert labels.churn_label(pop.hint("shuffle_hash"), purchases, D("06-30")).where("qualified_date is not null").rdd.getNumPartitions() == 8
